@@ -87,10 +87,11 @@ SELECT point_no, lo + (point_no - 1) * step AS x,
 FROM grid, bw, fin GROUP BY point_no, lo, step, n, bw"""
 
 
-def box_sql(value_expr: str) -> str:
-    """Box summary by success of an expression over normalised current projects."""
-    return f"""WITH {NORM_CTE},
-vals AS (SELECT success, {value_expr} AS v FROM norm),
+def box_sql(value_expr: str, extra_ctes: str = "", source: str = "norm") -> str:
+    """Box summary by success of an expression over ``source`` (default: the
+    normalised current projects)."""
+    return f"""WITH {NORM_CTE}{extra_ctes},
+vals AS (SELECT success, {value_expr} AS v FROM {source}),
 fin AS (SELECT * FROM vals WHERE v IS NOT NULL AND isfinite(v)),
 q AS (SELECT success, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
              quantile_cont(v, 0.75) AS q3 FROM fin GROUP BY success),
