@@ -20,7 +20,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundscope.operators.sampling import exact_need, seen_flags, stratified_flag, stratum_ranks
+from fundscope.operators.sampling import seen_flags, stratified_flag, stratified_members
 
 PROTECTED = ("location_country", "category_name", "blurb_length")
 SPLITS = ("train", "test", "validation")
@@ -43,14 +43,16 @@ def assign_splits(clean: DataFrame, seed: int = 1, validation_fraction="0.1",
     """
     protected = list(protected)
     seen_cols = [f"seen_{c}" for c in protected]
+    # The draws read the table several times; materialise it once.
+    clean = clean.checkpoint(eager=True)
     first = stratified_flag(clean, id_col, outcome, Decimal(str(validation_fraction)),
-                            f"{seed}:validation", "v_drawn").checkpoint(eager=True)
+                            f"{seed}:validation", "v_drawn")
     first = seen_flags(first, first.filter(~F.col("v_drawn")), protected)
     staged = first.withColumn("v_keep", F.col("v_drawn") & _all_seen(protected)).drop(*seen_cols)
     validation = staged.filter("v_keep").drop("v_drawn", "v_keep").withColumn("split", F.lit("validation"))
     pool = staged.filter(~F.col("v_keep")).drop("v_drawn", "v_keep")
-    second = stratified_flag(pool, id_col, outcome, Decimal(str(test_fraction)),
-                             f"{seed}:test", "t_drawn").checkpoint(eager=True)
+    second = stratified_flag(pool.checkpoint(eager=True), id_col, outcome,
+                             Decimal(str(test_fraction)), f"{seed}:test", "t_drawn")
     second = seen_flags(second, second.filter(~F.col("t_drawn")), protected)
     rest = second.withColumn(
         "split", F.when(F.col("t_drawn") & _all_seen(protected), F.lit("test")).otherwise(F.lit("train"))
@@ -82,10 +84,4 @@ def ladder_members(assigned: DataFrame, seed: int = 1,
                    outcome: str = "binary_state", id_col: str = "project_id") -> DataFrame:
     """Nested stratified subsets of the train rows, exactly ceil(p n) per outcome."""
     train = assigned.filter(F.col("split") == "train").select(id_col, outcome)
-    ranked = stratum_ranks(train, id_col, outcome, f"{seed}:ladder")
-    members = [ranked.filter(F.col("draw_rank") < exact_need(F.col("stratum_n"), f))
-               .select(id_col, F.lit(float(Decimal(f))).alias("fraction")) for f in fractions]
-    out = members[0]
-    for m in members[1:]:
-        out = out.unionByName(m)
-    return out
+    return stratified_members(train, id_col, outcome, f"{seed}:ladder", fractions).select(id_col, "fraction")

@@ -20,10 +20,12 @@ from fundscope.plans.sql_common import (
     CURRENT_CTE, NORM_CTE, box_sql, density_sql, r_log, r_round, rate_sql, smoother_sql,
 )
 from fundscope.sources.campaigns import (
-    clean_projects, load_current, load_normalised,
+    load_clean, load_current, load_normalised,
 )
 
 PROFILE_COLUMNS = ["location_country", "goal_USD", "category_name", "blurb_length", "backers_count"]
+PLEDGE_COLUMNS = ["usd_pledged", "goal_USD"]
+BAND_COLUMNS = ["location_country", "goal_USD", "category_name", "days_to_deadline"]
 
 
 # --- current and clean project tables -------------------------------------
@@ -38,7 +40,7 @@ CURRENT_PROJECTS_SQL = f"WITH {CURRENT_CTE}\nSELECT * FROM cur"
 
 def clean_projects_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean twelve-column project table (boolean outcome, rounded log goal)."""
-    return clean_projects(load_current(spark, data_dir))
+    return load_clean(spark, data_dir)
 
 
 CLEAN_PROJECTS_SQL = f"""WITH {CURRENT_CTE}
@@ -55,14 +57,14 @@ FROM cur"""
 # --- counts ---------------------------------------------------------------
 
 def project_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_current(spark, data_dir).agg(F.count(F.lit(1)).alias("n"))
+    return load_current(spark, data_dir, []).agg(F.count(F.lit(1)).alias("n"))
 
 
 PROJECT_COUNT_SQL = f"WITH {CURRENT_CTE}\nSELECT count(*)::BIGINT AS n FROM cur"
 
 
 def launch_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = load_current(spark, data_dir)
+    cur = load_current(spark, data_dir, ["year"])
     return cur.agg(F.min("year").cast("int").alias("first_year"),
                    F.max("year").cast("int").alias("last_year"))
 
@@ -72,7 +74,7 @@ LAUNCH_YEAR_RANGE_SQL = (f"WITH {CURRENT_CTE}\nSELECT min(\"year\")::INT AS firs
 
 
 def projects_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.count_by(load_current(spark, data_dir), ["year"])
+    return profile.count_by(load_current(spark, data_dir, ["year"]), ["year"])
 
 
 PROJECTS_BY_YEAR_SQL = (f"WITH {CURRENT_CTE}\nSELECT \"year\", count(*)::BIGINT AS n "
@@ -80,7 +82,7 @@ PROJECTS_BY_YEAR_SQL = (f"WITH {CURRENT_CTE}\nSELECT \"year\", count(*)::BIGINT
 
 
 def outcome_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_current(spark, data_dir).select("binary_state").distinct()
+    return load_current(spark, data_dir, ["binary_state"]).select("binary_state").distinct()
 
 
 OUTCOME_VALUES_SQL = f"WITH {CURRENT_CTE}\nSELECT DISTINCT binary_state FROM cur"
@@ -88,7 +90,7 @@ OUTCOME_VALUES_SQL = f"WITH {CURRENT_CTE}\nSELECT DISTINCT binary_state FROM cur
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct values of the five profile columns, null counted as a value."""
-    return profile.distinct_counts(load_normalised(spark, data_dir), PROFILE_COLUMNS)
+    return profile.distinct_counts(load_normalised(spark, data_dir, PROFILE_COLUMNS), PROFILE_COLUMNS)
 
 
 DISTINCT_COUNTS_SQL = f"WITH {NORM_CTE}\n" + "\nUNION ALL\n".join(
@@ -98,18 +100,18 @@ DISTINCT_COUNTS_SQL = f"WITH {NORM_CTE}\n" + "\nUNION ALL\n".join(
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based distinct counts (within a few percent), exact for small columns."""
-    return profile.approx_distinct_counts(load_normalised(spark, data_dir), PROFILE_COLUMNS)
+    return profile.approx_distinct_counts(load_normalised(spark, data_dir, PROFILE_COLUMNS), PROFILE_COLUMNS)
 
 
 # --- success rates ----------------------------------------------------------
 
 def _rate(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
-    df = profile.rate_by(load_normalised(spark, data_dir), [key])
+    df = profile.rate_by(load_normalised(spark, data_dir, [key]), [key])
     return df.select(key, "n", "success_rate")
 
 
 def success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_normalised(spark, data_dir).agg(*profile.success_counts("success"))
+    return load_normalised(spark, data_dir, []).agg(*profile.success_counts("success"))
 
 
 SUCCESS_RATE_SQL = (f"WITH {NORM_CTE}\nSELECT count(*)::BIGINT AS n, "
@@ -161,7 +163,7 @@ SUCCESS_BY_SPOTLIGHT_SQL = rate_sql("spotlight")
 
 def success_by_blurb_length(spark: SparkSession, data_dir: str, max_len: int = 30) -> DataFrame:
     """Success rate per blurb word count for blurbs of at most ``max_len`` words."""
-    projects = load_normalised(spark, data_dir).filter(F.col("blurb_length") <= max_len)
+    projects = load_normalised(spark, data_dir, ["blurb_length"]).filter(F.col("blurb_length") <= max_len)
     return profile.rate_by(projects, ["blurb_length"]).select("blurb_length", "n", "success_rate")
 
 
@@ -170,7 +172,7 @@ SUCCESS_BY_BLURB_LENGTH_SQL = rate_sql("blurb_length", "WHERE blurb_length <= 30
 
 def success_by_log_backers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Success rate per rounded log backer count (zero backers: -Infinity)."""
-    projects = load_normalised(spark, data_dir)
+    projects = load_normalised(spark, data_dir, ["backers_count"])
     key = round_half_even(natural_log("backers_count")).alias("backers_bin")
     return profile.rate_by(projects, [key]).select("backers_bin", "n", "success_rate")
 
@@ -186,7 +188,7 @@ def country_rates(projects: DataFrame) -> DataFrame:
 
 def big_countries(spark: SparkSession, data_dir: str, min_n: int = 1000) -> DataFrame:
     """Countries with at least ``min_n`` current projects, ranked by size."""
-    rates = country_rates(load_normalised(spark, data_dir)).filter(F.col("n") >= min_n)
+    rates = country_rates(load_normalised(spark, data_dir, ["location_country"])).filter(F.col("n") >= min_n)
     ranked = profile.display_rank(
         rates, [F.col("n").desc(), F.col("location_country").asc_nulls_last()], "rank")
     return ranked.select("location_country", "n", "success_rate", "rank")
@@ -214,11 +216,11 @@ def _category_rank(projects: DataFrame, min_n: int | None) -> DataFrame:
 
 def category_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Success rate per category ranked for display, every tenth label shown."""
-    return _category_rank(load_normalised(spark, data_dir), None)
+    return _category_rank(load_normalised(spark, data_dir, ["category_name"]), None)
 
 
 def big_category_rank(spark: SparkSession, data_dir: str, min_n: int = 1000) -> DataFrame:
-    return _category_rank(load_normalised(spark, data_dir), min_n)
+    return _category_rank(load_normalised(spark, data_dir, ["category_name"]), min_n)
 
 
 def _category_rank_sql(having: str) -> str:
@@ -244,7 +246,7 @@ def goal_bins(projects: DataFrame, min_n: int = 10) -> DataFrame:
 
 def goal_bin_success(spark: SparkSession, data_dir: str, min_n: int = 10) -> DataFrame:
     """Success rate per goal rounded (half to even) to hundreds, bins of >= ``min_n``."""
-    return goal_bins(load_normalised(spark, data_dir), min_n)
+    return goal_bins(load_normalised(spark, data_dir, ["goal_USD"]), min_n)
 
 
 GOAL_BIN_SUCCESS_SQL = f"""WITH {NORM_CTE},
@@ -258,7 +260,7 @@ SELECT goal, n, success_rate, {r_log('goal')} AS log_goal, {r_log('n')} AS log_n
 
 def country_size_histogram(spark: SparkSession, data_dir: str, bins: int = 200) -> DataFrame:
     """Histogram (equal bins) of the number of current projects per country."""
-    sizes = profile.count_by(load_normalised(spark, data_dir), ["location_country"])
+    sizes = profile.count_by(load_normalised(spark, data_dir, ["location_country"]), ["location_country"])
     return equal_width_histogram(sizes, "n", bins, "countries")
 
 
@@ -276,7 +278,7 @@ GROUP BY grid.bin, lo, hi"""
 
 
 def log_goal_density(spark: SparkSession, data_dir: str, adjust: float = 2.0) -> DataFrame:
-    return kernel_density(load_current(spark, data_dir).select(natural_log("goal_USD").alias("v")),
+    return kernel_density(load_current(spark, data_dir, ["goal_USD"]).select(natural_log("goal_USD").alias("v")),
                           "v", adjust)
 
 
@@ -284,14 +286,14 @@ LOG_GOAL_DENSITY_SQL = density_sql(r_log("goal_USD"), 2.0)
 
 
 def blurb_length_density(spark: SparkSession, data_dir: str, adjust: float = 1.8) -> DataFrame:
-    return kernel_density(load_current(spark, data_dir), "blurb_length", adjust)
+    return kernel_density(load_current(spark, data_dir, ["blurb_length"]), "blurb_length", adjust)
 
 
 BLURB_LENGTH_DENSITY_SQL = density_sql("blurb_length::DOUBLE", 1.8)
 
 
 def log_backers_density(spark: SparkSession, data_dir: str, adjust: float = 3.0) -> DataFrame:
-    return kernel_density(load_current(spark, data_dir).select(natural_log("backers_count").alias("v")),
+    return kernel_density(load_current(spark, data_dir, ["backers_count"]).select(natural_log("backers_count").alias("v")),
                           "v", adjust)
 
 
@@ -307,12 +309,12 @@ def pledge_ratio(projects: DataFrame) -> DataFrame:
 
 def pledge_ratio_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box summary of log(pledged / goal) per outcome."""
-    return box_summary(pledge_ratio(load_normalised(spark, data_dir)), "value", ["success"])
+    return box_summary(pledge_ratio(load_normalised(spark, data_dir, PLEDGE_COLUMNS)), "value", ["success"])
 
 
 def approx_pledge_ratio_box(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """As ``pledge_ratio_box`` with sketch quartiles (rank error <= n / accuracy)."""
-    return box_summary(pledge_ratio(load_normalised(spark, data_dir)), "value", ["success"],
+    return box_summary(pledge_ratio(load_normalised(spark, data_dir, PLEDGE_COLUMNS)), "value", ["success"],
                        approx_accuracy=accuracy)
 
 
@@ -347,22 +349,22 @@ def deadline_points(projects: DataFrame) -> DataFrame:
 
 def country_rate_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed country success rate against log(project count)."""
-    return local_quadratic_smoother(country_points(load_normalised(spark, data_dir)), "x", "y")
+    return local_quadratic_smoother(country_points(load_normalised(spark, data_dir, ["location_country"])), "x", "y")
 
 
 def goal_bin_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed success rate against log goal over goal bins of >= 10 projects."""
-    return local_quadratic_smoother(goal_points(load_normalised(spark, data_dir)), "x", "y")
+    return local_quadratic_smoother(goal_points(load_normalised(spark, data_dir, ["goal_USD"])), "x", "y")
 
 
 def category_rate_smooth(spark: SparkSession, data_dir: str, min_n: int = 1000) -> DataFrame:
     """Smoothed category success rate against category size (large categories)."""
-    return local_quadratic_smoother(category_points(load_normalised(spark, data_dir), min_n), "x", "y")
+    return local_quadratic_smoother(category_points(load_normalised(spark, data_dir, ["category_name"]), min_n), "x", "y")
 
 
 def deadline_rate_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed success rate against campaign length in days."""
-    return local_quadratic_smoother(deadline_points(load_normalised(spark, data_dir)), "x", "y")
+    return local_quadratic_smoother(deadline_points(load_normalised(spark, data_dir, ["days_to_deadline"])), "x", "y")
 
 
 _RATE_COLS = "count(*) AS n, sum(CASE WHEN success THEN 1 ELSE 0 END) / count(*) AS rate"
@@ -383,7 +385,7 @@ DEADLINE_RATE_SMOOTH_SQL = smoother_sql(
 
 def smooth_confidence_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each of the four smoothed curves with a pointwise 95 % standard-error band."""
-    projects = load_normalised(spark, data_dir)
+    projects = load_normalised(spark, data_dir, BAND_COLUMNS)
     curves = {
         "country_rate": country_points(projects),
         "goal_bin": goal_points(projects),

@@ -8,6 +8,8 @@ table with a boolean outcome, normalised keys and the rounded log goal.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -38,9 +40,17 @@ def read_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "campaigns")
 
 
-def current_projects(campaigns: DataFrame) -> DataFrame:
-    """Latest scrape per project; exact repeats collapse; values as stored."""
-    return latest_rows(campaigns, "project_id", ["scraped_at"], PROJECT_COLUMNS)
+def current_projects(campaigns: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Latest scrape per project; exact repeats collapse; values as stored.
+
+    ``columns`` limits the carried columns (project_id and scraped_at are
+    always kept).  Rows sharing project_id and scraped_at are copies, so the
+    reduction over any subset of columns yields the values of the same row,
+    and a job that needs three columns neither scans nor shuffles the rest.
+    """
+    wanted = PROJECT_COLUMNS if columns is None else [
+        c for c in PROJECT_COLUMNS if c in set(columns) | {"project_id", "scraped_at"}]
+    return latest_rows(campaigns, "project_id", ["scraped_at"], wanted)
 
 
 def normalised_projects(current: DataFrame) -> DataFrame:
@@ -48,11 +58,12 @@ def normalised_projects(current: DataFrame) -> DataFrame:
 
     Keeps every other column as stored; the profile queries read this.
     """
-    return current.withColumns({
-        "success": success_flag("binary_state"),
-        "location_country": normalise_country("location_country"),
-        "category_name": normalise_category("category_name"),
-    })
+    changes = {"success": success_flag("binary_state")}
+    if "location_country" in current.columns:
+        changes["location_country"] = normalise_country("location_country")
+    if "category_name" in current.columns:
+        changes["category_name"] = normalise_category("category_name")
+    return current.withColumns(changes)
 
 
 def clean_projects(current: DataFrame) -> DataFrame:
@@ -69,15 +80,20 @@ def clean_projects(current: DataFrame) -> DataFrame:
     )
 
 
-def load_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_projects(read_campaigns(spark, data_dir))
+def load_current(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    return current_projects(read_campaigns(spark, data_dir), columns)
+
+
+def load_normalised(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Normalised current projects carrying ``columns`` (and the outcome)."""
+    wanted = None if columns is None else [*columns, "binary_state"]
+    return normalised_projects(load_current(spark, data_dir, wanted))
 
 
-def load_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalised_projects(load_current(spark, data_dir))
+CLEAN_SOURCE_COLUMNS = [c for c in PROJECT_COLUMNS if c not in ("blurb", "spotlight")]
 
 
 def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_projects(load_current(spark, data_dir))
+    return clean_projects(load_current(spark, data_dir, CLEAN_SOURCE_COLUMNS))
 
 
