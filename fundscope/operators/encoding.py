@@ -77,14 +77,15 @@ def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
 def staged_effects(stats: DataFrame, lambdas: Sequence[int], n_stages: int = len(STAGES)) -> DataFrame:
     """Effects for every penalty in ``lambdas``: columns lam, k, level, b, n.
 
-    Each stage is materialised (checkpoint) so the plan of stage k does not
-    repeat the plans of the stages before it.
+    Each stage's table is materialised (checkpoint) and the effects so far are
+    the union of those leaves, so the plan of stage k does not repeat the
+    plans of the stages before it.
     """
     grid = F.explode(F.array(*[F.lit(int(v)) for v in lambdas])).alias("lam")
     marg = stats.filter(F.col("i") == 0).select("k", F.col("c").alias("level"),
                                                 F.col("cnt").alias("n"), "s")
     n_levels = marg.count()
-    effects = None
+    effects, stages = None, []
     for k in range(1, n_stages + 1):
         mk = marg.filter(F.col("k") == k).select("k", "level", "n", "s", grid)
         if effects is not None:
@@ -102,9 +103,9 @@ def staged_effects(stats: DataFrame, lambdas: Sequence[int], n_stages: int = len
             mk = mk.withColumn("cs", F.lit(None).cast("double"))
         stage = mk.select("lam", "k", "level",
                           ((F.col("s") - F.coalesce(F.col("cs"), F.lit(0.0)))
-                           / (F.col("n") + F.col("lam"))).alias("b"), "n")
+                           / (F.col("n") + F.col("lam"))).alias("b"), "n").checkpoint(eager=True)
+        stages.append(stage)
         effects = stage if effects is None else effects.unionByName(stage)
-        effects = effects.checkpoint(eager=True)
     return effects
 
 
