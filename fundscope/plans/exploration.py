@@ -9,12 +9,13 @@ the tests compare both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundscope.functions.numeric import natural_log, ratio, round_half_even
 from fundscope.operators import profile
 from fundscope.operators.distribution import box_summary, equal_width_histogram, kernel_density
+from fundscope.operators.order_stats import exact_quantiles
 from fundscope.operators.smoothing import local_quadratic_smoother, smoother_band
 from fundscope.plans.sql_common import (
     CURRENT_CTE, NORM_CTE, box_sql, density_sql, r_log, r_round, rate_sql, smoother_sql,
@@ -182,6 +183,38 @@ SUCCESS_BY_LOG_BACKERS_SQL = (
     f"sum(CASE WHEN success THEN 1 ELSE 0 END) / count(*) AS success_rate FROM norm GROUP BY 1")
 
 
+def success_by_category_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success rate per category and launch year: how each category's trend moves."""
+    projects = load_normalised(spark, data_dir, ["category_name", "year"])
+    return profile.rate_by(projects, ["category_name", "year"]).select(
+        "category_name", "year", "n", "success_rate")
+
+
+SUCCESS_BY_CATEGORY_YEAR_SQL = rate_sql('category_name, "year"')
+
+
+def success_by_country_year(spark: SparkSession, data_dir: str, min_n: int = 1000) -> DataFrame:
+    """Success rate per country and launch year, for countries with at least
+    ``min_n`` current projects over all years.
+
+    The country size is summed over the (country, year) aggregate, which has
+    one row per pair, so no second pass over the projects is needed.
+    """
+    projects = load_normalised(spark, data_dir, ["location_country", "year"])
+    rates = profile.rate_by(projects, ["location_country", "year"])
+    size = F.sum("n").over(Window.partitionBy("location_country"))
+    return (rates.withColumn("country_n", size).filter(F.col("country_n") >= min_n)
+            .select("location_country", "year", "n", "success_rate", "country_n"))
+
+
+SUCCESS_BY_COUNTRY_YEAR_SQL = f"""WITH {NORM_CTE},
+g AS (SELECT location_country, "year", count(*)::BIGINT AS n,
+             sum(CASE WHEN success THEN 1 ELSE 0 END) / count(*) AS success_rate
+      FROM norm GROUP BY location_country, "year"),
+s AS (SELECT *, sum(n) OVER (PARTITION BY location_country)::BIGINT AS country_n FROM g)
+SELECT location_country, "year", n, success_rate, country_n FROM s WHERE country_n >= 1000"""
+
+
 def country_rates(projects: DataFrame) -> DataFrame:
     return profile.rate_by(projects, ["location_country"])
 
@@ -324,6 +357,24 @@ _RATIO = ("(CASE WHEN usd_pledged IS NULL OR goal_USD IS NULL THEN NULL "
           "WHEN usd_pledged > 0 THEN 'Infinity'::DOUBLE ELSE '-Infinity'::DOUBLE END)")
 PLEDGE_RATIO_BOX_SQL = box_sql(r_log(_RATIO))
 
+# Deciles: probabilities 0, 0.1, ..., 1, named by percent.
+DECILES = [i / 10 for i in range(11)]
+DECILE_NAMES = [f"p{10 * i}" for i in range(11)]
+
+
+def goal_quantiles_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact deciles of the funding goal per outcome (linear interpolation
+    between order statistics), the numeric companion of the goal density."""
+    projects = load_normalised(spark, data_dir, ["goal_USD"])
+    q = exact_quantiles(projects, "goal_USD", DECILES, ["success"])
+    return q.select("success", "n", *[F.col(f"q{i}").alias(name) for i, name in enumerate(DECILE_NAMES)])
+
+
+GOAL_QUANTILES_BY_OUTCOME_SQL = (
+    f"WITH {NORM_CTE}\nSELECT success, count(goal_USD)::BIGINT AS n, "
+    + ", ".join(f"quantile_cont(goal_USD::DOUBLE, {p}) AS {name}" for p, name in zip(DECILES, DECILE_NAMES))
+    + "\nFROM norm WHERE goal_USD IS NOT NULL GROUP BY success")
+
 
 # --- smoothers --------------------------------------------------------------
 

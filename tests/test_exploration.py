@@ -16,6 +16,12 @@ CASES = [
     ("success_by_year", ex.success_by_year, ex.SUCCESS_BY_YEAR_SQL, ["year"]),
     ("success_by_month", ex.success_by_month, ex.SUCCESS_BY_MONTH_SQL, ["month"]),
     ("success_by_day", ex.success_by_day, ex.SUCCESS_BY_DAY_SQL, ["day"]),
+    ("success_by_category_year", ex.success_by_category_year, ex.SUCCESS_BY_CATEGORY_YEAR_SQL,
+     ["category_name", "year"]),
+    ("success_by_country_year", ex.success_by_country_year, ex.SUCCESS_BY_COUNTRY_YEAR_SQL,
+     ["location_country", "year"]),
+    ("goal_quantiles_by_outcome", ex.goal_quantiles_by_outcome, ex.GOAL_QUANTILES_BY_OUTCOME_SQL,
+     ["success"]),
     ("success_by_days_to_deadline", ex.success_by_days_to_deadline,
      ex.SUCCESS_BY_DAYS_TO_DEADLINE_SQL, ["days_to_deadline"]),
     ("success_by_staff_pick", ex.success_by_staff_pick, ex.SUCCESS_BY_STAFF_PICK_SQL, ["staff_pick"]),
