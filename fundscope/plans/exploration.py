@@ -357,6 +357,29 @@ _RATIO = ("(CASE WHEN usd_pledged IS NULL OR goal_USD IS NULL THEN NULL "
           "WHEN usd_pledged > 0 THEN 'Infinity'::DOUBLE ELSE '-Infinity'::DOUBLE END)")
 PLEDGE_RATIO_BOX_SQL = box_sql(r_log(_RATIO))
 
+
+def pledge_ratio_by_category(spark: SparkSession, data_dir: str, min_n: int = 1000) -> DataFrame:
+    """Box summary of log(pledged / goal) per category, for categories with at
+    least ``min_n`` current projects.
+
+    Boxes are computed for every category (the quantile work is spread over
+    range partitions, so a category holding a third of the rows is no hot
+    spot) and the small categories are dropped from the per-category result.
+    """
+    projects = load_normalised(spark, data_dir, PLEDGE_COLUMNS + ["category_name"])
+    values = projects.select("category_name",
+                             natural_log(ratio("usd_pledged", "goal_USD")).alias("value"))
+    boxes = box_summary(values, "value", ["category_name"])
+    return boxes.filter(F.col("n") + F.col("dropped_n") >= min_n)
+
+
+def pledge_ratio_by_category_sql(min_n: int = 1000) -> str:
+    return (f"SELECT * FROM ({box_sql(r_log(_RATIO), group='category_name')}) "
+            f"WHERE n + dropped_n >= {int(min_n)}")
+
+
+PLEDGE_RATIO_BY_CATEGORY_SQL = pledge_ratio_by_category_sql(1000)
+
 # Deciles: probabilities 0, 0.1, ..., 1, named by percent.
 DECILES = [i / 10 for i in range(11)]
 DECILE_NAMES = [f"p{10 * i}" for i in range(11)]

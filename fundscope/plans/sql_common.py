@@ -87,20 +87,21 @@ SELECT point_no, lo + (point_no - 1) * step AS x,
 FROM grid, bw, fin GROUP BY point_no, lo, step, n, bw"""
 
 
-def box_sql(value_expr: str, extra_ctes: str = "", source: str = "norm") -> str:
-    """Box summary by success of an expression over ``source`` (default: the
-    normalised current projects)."""
+def box_sql(value_expr: str, extra_ctes: str = "", source: str = "norm", group: str = "success") -> str:
+    """Box summary per ``group`` of an expression over ``source`` (default: the
+    normalised current projects, grouped by success).  Null group keys form
+    one group."""
     return f"""WITH {NORM_CTE}{extra_ctes},
-vals AS (SELECT success, {value_expr} AS v FROM {source}),
+vals AS (SELECT {group} AS g_, {value_expr} AS v FROM {source}),
 fin AS (SELECT * FROM vals WHERE v IS NOT NULL AND isfinite(v)),
-q AS (SELECT success, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
-             quantile_cont(v, 0.75) AS q3 FROM fin GROUP BY success),
+q AS (SELECT g_, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM fin GROUP BY g_),
 f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS hf FROM q),
-w AS (SELECT success, min(v) FILTER (WHERE v >= lf) AS lower, max(v) FILTER (WHERE v <= hf) AS upper,
+w AS (SELECT fin.g_, min(v) FILTER (WHERE v >= lf) AS lower, max(v) FILTER (WHERE v <= hf) AS upper,
              count(*) FILTER (WHERE v < lf OR v > hf) AS outliers
-      FROM fin JOIN f USING (success) GROUP BY success),
-c AS (SELECT success, count(*) FILTER (WHERE v IS NOT NULL AND isfinite(v))::BIGINT AS n,
+      FROM fin JOIN f ON fin.g_ IS NOT DISTINCT FROM f.g_ GROUP BY fin.g_),
+c AS (SELECT g_, count(*) FILTER (WHERE v IS NOT NULL AND isfinite(v))::BIGINT AS n,
              count(*) FILTER (WHERE v IS NULL OR NOT isfinite(v))::BIGINT AS dropped_n
-      FROM vals GROUP BY success)
-SELECT c.success, n, dropped_n, q1, median, q3, lower, upper, coalesce(outliers, 0)::BIGINT AS outliers
-FROM c LEFT JOIN f USING (success) LEFT JOIN w USING (success)"""
+      FROM vals GROUP BY g_)
+SELECT c.g_ AS {group}, n, dropped_n, q1, median, q3, lower, upper, coalesce(outliers, 0)::BIGINT AS outliers
+FROM c LEFT JOIN f ON c.g_ IS NOT DISTINCT FROM f.g_ LEFT JOIN w ON c.g_ IS NOT DISTINCT FROM w.g_"""

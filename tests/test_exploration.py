@@ -40,6 +40,8 @@ CASES = [
     ("blurb_length_density", ex.blurb_length_density, ex.BLURB_LENGTH_DENSITY_SQL, ["point_no"]),
     ("log_backers_density", ex.log_backers_density, ex.LOG_BACKERS_DENSITY_SQL, ["point_no"]),
     ("pledge_ratio_box", ex.pledge_ratio_box, ex.PLEDGE_RATIO_BOX_SQL, ["success"]),
+    ("pledge_ratio_by_category", ex.pledge_ratio_by_category, ex.PLEDGE_RATIO_BY_CATEGORY_SQL,
+     ["category_name"]),
     ("country_rate_smooth", ex.country_rate_smooth, ex.COUNTRY_RATE_SMOOTH_SQL, ["grid_no"]),
     ("goal_bin_smooth", ex.goal_bin_smooth, ex.GOAL_BIN_SMOOTH_SQL, ["grid_no"]),
     ("category_rate_smooth", ex.category_rate_smooth, ex.CATEGORY_RATE_SMOOTH_SQL, ["grid_no"]),
@@ -83,3 +85,12 @@ def test_confidence_band_covers_fit(spark, sf001):
     for r in rows:
         if r["fit"] is not None and r["se"] is not None:
             assert r["lower"] <= r["fit"] <= r["upper"]
+
+
+def test_pledge_ratio_by_category_small_threshold(spark, sf001, duck_sf001):
+    # Few categories reach the default size at this scale; a lower threshold
+    # exercises the per-category boxes.
+    cols, rows = duck_rows(duck_sf001, ex.pledge_ratio_by_category_sql(50))
+    assert rows
+    assert_same_rows(ex.pledge_ratio_by_category(spark, sf001, min_n=50), cols, rows,
+                     key=["category_name"], rel=1e-7, abs_tol=1e-9)
