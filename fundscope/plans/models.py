@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ from fundscope.session import table_path
 
 SEED = 1
 LADDER = ("0.01", "0.1", "0.3")
+# The forest scored on validation: number of trees and training fraction.
+CHOSEN_FOREST = (500, "0.3")
 
 
 @dataclass
@@ -299,9 +302,59 @@ def model_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chosen forest (500 trees, 30 % of train) scored on validation."""
     p = prepare(spark, data_dir)
-    model = fit_forest(p.subset("0.3"), 500)
-    return _metric_row(model_predictions(model, p.split("validation")), model="forest 500 trees",
-                       train_fraction=0.3, split="validation")
+    trees, fraction = CHOSEN_FOREST
+    model = fit_forest(p.subset(fraction), trees)
+    return _metric_row(model_predictions(model, p.split("validation")), model=f"forest {trees} trees",
+                       train_fraction=float(fraction), split="validation")
+
+
+# --- feature importance and calibration ------------------------------------------
+
+def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impurity importance of the eight effects in the chosen forest, ranked.
+
+    Importances are the forest's mean decrease in impurity, normalised to sum
+    to one: they say which features carry the prediction.
+    """
+    p = prepare(spark, data_dir)
+    trees, fraction = CHOSEN_FOREST
+    importances = fit_forest(p.subset(fraction), trees).featureImportances.toArray()
+    ranked = sorted(zip(EFFECTS, map(float, importances)), key=lambda r: (-r[1], r[0]))
+    return spark.createDataFrame([(f, v, i + 1) for i, (f, v) in enumerate(ranked)],
+                                 "feature string, importance double, rank int")
+
+
+CALIBRATION_BINS = 10
+
+
+def calibration_bins(scored: DataFrame, probability: str = "probability",
+                     label: str = "y", bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Observed success rate per equal-width bin of predicted success
+    probability ([0, 0.1), ..., [0.9, 1] for ten bins); empty bins are absent.
+
+    One grouped aggregation: partial counts per task, one row per bin after
+    the shuffle.
+    """
+    b = F.least(F.floor(F.col(probability) * bins), F.lit(bins - 1)).cast("int")
+    return (scored.groupBy(b.alias("bin"))
+            .agg(F.count(F.lit(1)).alias("n"), F.avg(probability).alias("mean_probability"),
+                 F.avg(label).alias("observed_rate"))
+            .select("bin", (F.col("bin") / bins).alias("lower"), ((F.col("bin") + 1) / bins).alias("upper"),
+                    "n", "mean_probability", "observed_rate"))
+
+
+def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibration of the logistic regression (all of train) and the chosen
+    forest on the test split: predicted against observed success rate."""
+    p = prepare(spark, data_dir)
+    test = p.split("test")
+    coef = logistic_coefficients(fit_logistic(p.split("train"), EFFECTS))
+    logistic = test.select("y", logistic_probability(coef, EFFECTS).alias("probability"))
+    trees, fraction = CHOSEN_FOREST
+    forest = fit_forest(p.subset(fraction), trees).transform(_with_features(test)).select(
+        "y", vector_to_array("probability")[1].alias("probability"))
+    return (calibration_bins(logistic).select(F.lit("logistic").alias("model"), "*")
+            .unionByName(calibration_bins(forest).select(F.lit(f"forest {trees} trees").alias("model"), "*")))
 
 
 def outcome_model_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,3 +109,46 @@ def test_bootstrap_weights_are_poisson_like(spark):
     df = spark.range(20000).withColumnRenamed("id", "project_id")
     w = df.select(M.bootstrap_weight("project_id", 0, 1).alias("w")).toPandas()["w"]
     assert abs(w.mean() - 1.0) < 0.03 and abs((w == 0).mean() - np.exp(-1)) < 0.02
+
+
+def test_calibration_bins_match_numpy(spark, prepared):
+    train_pdf, x, y = _arrays(prepared.split("train"))
+    test_pdf, xt, yt = _arrays(prepared.split("test"))
+    coef = logistic_coefficients(fit_logistic(prepared.split("train"), EFFECTS))
+    prob = 1 / (1 + np.exp(-(coef[0] + xt @ coef[1:])))
+    scored = spark.createDataFrame(
+        [(float(a), float(b)) for a, b in zip(yt, prob)], "y double, probability double")
+    got = {r["bin"]: r for r in M.calibration_bins(scored).collect()}
+    bins = np.minimum(np.floor(prob * 10), 9).astype(int)
+    assert set(got) == set(bins.tolist())
+    for b in set(bins.tolist()):
+        sel = bins == b
+        assert got[b]["n"] == sel.sum()
+        assert got[b]["mean_probability"] == pytest.approx(prob[sel].mean(), rel=1e-9)
+        assert got[b]["observed_rate"] == pytest.approx(yt[sel].mean(), rel=1e-9)
+        assert got[b]["lower"] == pytest.approx(b / 10) and got[b]["upper"] == pytest.approx((b + 1) / 10)
+
+
+def test_calibration_bins_edges(spark):
+    rows = [(1.0, 1.0), (0.0, 0.0), (1.0, 0.95), (0.0, 0.1), (1.0, 0.0999)]
+    got = {r["bin"]: r for r in M.calibration_bins(
+        spark.createDataFrame(rows, "y double, probability double")).collect()}
+    assert sorted(got) == [0, 1, 9]
+    assert got[9]["n"] == 2 and got[0]["n"] == 2 and got[1]["n"] == 1
+    assert got[0]["observed_rate"] == pytest.approx(0.5)
+
+
+def test_calibration_table_covers_test_split(spark, sf001, prepared):
+    table = M.calibration_table(spark, sf001)
+    n_test = prepared.split("test").count()
+    totals = {r["model"]: r["n"] for r in table.groupBy("model").agg(F.sum("n").alias("n")).collect()}
+    assert set(totals) == {"logistic", "forest 500 trees"}
+    assert all(v == n_test for v in totals.values())
+
+
+def test_forest_feature_importance_ranked(spark, sf001):
+    rows = M.forest_feature_importance(spark, sf001).collect()
+    assert sorted(r["feature"] for r in rows) == sorted(EFFECTS)
+    assert [r["rank"] for r in rows] == list(range(1, len(EFFECTS) + 1))
+    assert sum(r["importance"] for r in rows) == pytest.approx(1.0)
+    assert all(a["importance"] >= b["importance"] for a, b in zip(rows, rows[1:]))
