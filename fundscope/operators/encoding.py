@@ -29,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundscope.operators.broadcast import broadcast_if_at_most
+
 # Stage order: (effect column, feature column).
 STAGES = [
     ("b_y", "year"), ("b_m", "month"), ("b_d", "day"), ("b_co", "location_country"),
@@ -37,8 +39,6 @@ STAGES = [
 ]
 EFFECTS = [e for e, _ in STAGES]
 PENALTY_GRID = list(range(0, 501, 10))
-# Effect tables are broadcast when they hold at most this many rows.
-BROADCAST_ROWS = 2_000_000
 
 
 def level(c: str) -> Column:
@@ -70,10 +70,6 @@ def level_statistics(rows: DataFrame, mu: float, stages: Sequence[tuple[str, str
         F.count(F.lit(1)).alias("cnt"), F.sum("r").alias("s"), F.sum(F.col("r") * F.col("r")).alias("ss"))
 
 
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
-
-
 def staged_effects(stats: DataFrame, lambdas: Sequence[int], n_stages: int = len(STAGES)) -> DataFrame:
     """Effects for every penalty in ``lambdas``: columns lam, k, level, b, n.
 
@@ -91,7 +87,7 @@ def staged_effects(stats: DataFrame, lambdas: Sequence[int], n_stages: int = len
         if effects is not None:
             pairs = stats.filter((F.col("i") >= 1) & (F.col("k") == k)).select(
                 "i", "a", F.col("c").alias("pc"), F.col("cnt").alias("pcnt"))
-            earlier = _maybe_broadcast(effects.select(
+            earlier = broadcast_if_at_most(effects.select(
                 F.col("k").alias("ek"), F.col("level").alias("elevel"),
                 F.col("lam").alias("elam"), F.col("b").alias("eb")), n_levels * len(lambdas))
             contrib = (pairs.join(earlier, (pairs["i"] == earlier["ek"])
@@ -144,7 +140,7 @@ def attach_effects(rows: DataFrame, effects: DataFrame, mu: float,
         table = effects.filter(F.col("k") == k).select(F.col("level").alias(f"_lv{k}"),
                                                        F.col("b").alias(f"_b{k}"))
         size = table.count()
-        right = _maybe_broadcast(table, size)
+        right = broadcast_if_at_most(table, size)
         out = out.join(right, level(col).eqNullSafe(right[f"_lv{k}"]), "left") \
             .withColumn(name, F.coalesce(F.col(f"_b{k}"), F.lit(0.0))).drop(f"_lv{k}", f"_b{k}")
     pred = F.lit(mu)
