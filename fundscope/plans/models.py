@@ -126,7 +126,18 @@ def knn_vote_metrics(spark: SparkSession, data_dir: str, k: int = 7) -> DataFram
 def knn_k_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test accuracy of the neighbour vote for k = 3, 6, ..., 30 (one search at k = 30)."""
     p = prepare(spark, data_dir)
-    preds = knn_predictions(p.split("train"), p.split("test"), list(range(3, 31, 3)))
+    return k_accuracy(knn_predictions(p.split("train"), p.split("test"), list(range(3, 31, 3))))
+
+
+def knn_wide_k_grid(spark: SparkSession, data_dir: str, fraction: str = "0.01") -> DataFrame:
+    """Test accuracy of the neighbour vote for k from 30 to 100 in steps of 10,
+    with neighbours drawn from the 1 % training subset (one search at the
+    largest k serves the whole grid)."""
+    p = prepare(spark, data_dir)
+    return k_accuracy(knn_predictions(p.subset(fraction), p.split("test"), list(range(30, 101, 10))))
+
+
+def k_accuracy(preds: DataFrame) -> DataFrame:
     return preds.groupBy("k").agg(F.avg(F.when(F.col("prediction") == F.col("y"), 1.0).otherwise(0.0))
                                   .alias("accuracy")).select(F.col("k").cast("int"), "accuracy")
 

@@ -152,3 +152,21 @@ def test_forest_feature_importance_ranked(spark, sf001):
     assert [r["rank"] for r in rows] == list(range(1, len(EFFECTS) + 1))
     assert sum(r["importance"] for r in rows) == pytest.approx(1.0)
     assert all(a["importance"] >= b["importance"] for a, b in zip(rows, rows[1:]))
+
+
+def test_knn_wide_k_grid_matches_brute_force(spark, sf001, prepared):
+    train_pdf, x, y = _arrays(prepared.subset("0.01"))
+    test_pdf, xt, yt = _arrays(prepared.split("test"))
+    got = {r["k"]: r["accuracy"] for r in M.knn_wide_k_grid(spark, sf001).collect()}
+    assert sorted(got) == list(range(30, 101, 10))
+    # Distances as the search computes them: squares summed in feature order.
+    d = np.zeros((len(xt), len(x)))
+    for j in range(x.shape[1]):
+        d += (xt[:, j:j + 1] - x[None, :, j]) ** 2
+    d = np.sqrt(d)
+    ordered = np.sort(d, axis=1)
+    for k in range(30, 101, 10):
+        kth = ordered[:, min(k, len(x)) - 1][:, None]
+        near = d <= kth
+        pred = (2 * (near * y[None, :]).sum(axis=1) > near.sum(axis=1)).astype(float)
+        assert got[k] == pytest.approx((pred == yt).mean(), abs=1e-12)
