@@ -127,6 +127,22 @@ def effect_tables(spark: SparkSession, data_dir: str, lam: int = DEFAULT_PENALTY
     return effect_table_rows(effects_at(inputs, lam))
 
 
+def effect_shrinkage(spark: SparkSession, data_dir: str, lam: int = DEFAULT_PENALTY,
+                     seed: int = DEFAULT_SEED) -> DataFrame:
+    """Per level of each feature: the fitted effect, the unpenalised mean
+    residual it shrinks, and the shrink factor n / (n + lambda).
+
+    Each effect is the level's residual sum over (n + lambda), so the raw
+    mean residual is effect * (n + lambda) / n; small levels are pulled
+    furthest towards zero.
+    """
+    table = effect_tables(spark, data_dir, lam, seed)
+    n = F.col("n").cast("double")
+    return table.select("feature", "level", "n", "effect",
+                        (F.col("effect") * (n + lam) / n).alias("raw_mean_residual"),
+                        (n / (n + lam)).alias("shrink_factor"))
+
+
 ENCODED_COLUMNS = ["project_id", "split", "y", *encoding.EFFECTS, "pred"]
 
 
@@ -280,6 +296,10 @@ EFFECT_TABLES_SQL = f"""WITH {_assigned(_CUR)},
     f"SELECT '{name}' AS feature, {_level_text('lv')} AS level, b AS effect, n::BIGINT AS n FROM e{k}"
     for k, (name, _) in enumerate(encoding.STAGES, start=1))
 
+EFFECT_SHRINKAGE_SQL = (
+    f"SELECT feature, level, n, effect, effect * (n + {DEFAULT_PENALTY}) / n AS raw_mean_residual, "
+    f"n / (n + {DEFAULT_PENALTY}) AS shrink_factor FROM ({EFFECT_TABLES_SQL})")
+
 ENCODE_PROJECTS_SQL = f"""WITH {_assigned(_CUR)},
 {_FIXED_STAGES}
 SELECT project_id, split, y, b_y, b_m, b_d, b_co, b_cat, b_g, b_bl, b_dd,

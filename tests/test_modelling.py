@@ -13,6 +13,7 @@ CASES = [
     ("penalty_curve", m.penalty_curve, m.PENALTY_CURVE_SQL, ["lambda"]),
     ("best_penalty", m.best_penalty, m.BEST_PENALTY_SQL, None),
     ("effect_tables", m.effect_tables, m.EFFECT_TABLES_SQL, ["feature", "level"]),
+    ("effect_shrinkage", m.effect_shrinkage, m.EFFECT_SHRINKAGE_SQL, ["feature", "level"]),
     ("encode_projects", m.encode_projects, m.ENCODE_PROJECTS_SQL, ["project_id"]),
     ("additive_rmse", m.additive_rmse, m.ADDITIVE_RMSE_SQL, ["split"]),
 ]
