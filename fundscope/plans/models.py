@@ -151,6 +151,8 @@ def approx_knn_neighbors(spark: SparkSession, data_dir: str, k: int = 7) -> Data
 # --- forest and network ---------------------------------------------------------------
 
 FOREST_RUNS = [(50, "0.1"), (200, "0.1"), (500, "0.1"), (500, "0.3")]
+# Forests whose features-per-split is tuned by bootstrap on 1 and 10 % of train.
+TUNED_FOREST_RUNS = ["0.01", "0.1"]
 NET_RUNS = ["0.01", "0.1", "0.3"]
 
 
@@ -221,16 +223,15 @@ def bootstrap_weight(id_col: str, replicate: int, seed: int) -> F.Column:
     return expr
 
 
-def tuned_model_search(spark: SparkSession, data_dir: str, replicates: int = 5,
-                       fraction: str = "0.1", trees: int = 50) -> DataFrame:
-    """Bootstrap tuning of the forest's features-per-split, refit on all rows.
+def tuned_forest(p: Prepared, fraction: str, replicates: int = 5, trees: int = 50):
+    """Bootstrap tuning of the forest's features-per-split on a training subset.
 
     For each setting and replicate, rows get Poisson(1) weights; the forest is
     fitted with them and scored on the rows left out (weight 0).  The setting
-    with the best mean out-of-bag accuracy is refitted on the whole subset and
-    scored on test.
+    with the best mean out-of-bag accuracy is refitted on the whole subset.
+    Returns the per-setting rows (setting, mean, min, max), the chosen
+    setting and the refitted model.
     """
-    p = prepare(spark, data_dir)
     train = p.subset(fraction)
     rows = []
     for mtry in ("2", "5", "8"):
@@ -249,7 +250,15 @@ def tuned_model_search(spark: SparkSession, data_dir: str, replicates: int = 5,
     best = max(rows, key=lambda r: (r[1], -int(r[0])))[0]
     rf = RandomForestClassifier(labelCol="y", featuresCol="features", numTrees=trees,
                                 featureSubsetStrategy=best, maxDepth=10, maxBins=64, seed=SEED)
-    refit = rf.fit(_with_features(train))
+    return rows, best, rf.fit(_with_features(train))
+
+
+def tuned_model_search(spark: SparkSession, data_dir: str, replicates: int = 5,
+                       fraction: str = "0.1", trees: int = 50) -> DataFrame:
+    """Bootstrap tuning of the forest's features-per-split, refit on all rows
+    of the subset and scored on test."""
+    p = prepare(spark, data_dir)
+    rows, best, refit = tuned_forest(p, fraction, replicates, trees)
     test_acc = confusion_metrics(model_predictions(refit, p.split("test"))).first()["accuracy"]
     return spark.createDataFrame(
         [(int(m), mean, lo, hi, m == best, test_acc if m == best else None) for m, mean, lo, hi in rows],
@@ -299,6 +308,9 @@ def model_results(spark: SparkSession, data_dir: str) -> DataFrame:
     runs.append(("knn k=7", 0.01, knn_predictions(p.subset("0.01"), test, [7])))
     for f in LADDER:
         runs.append(("knn k=50", float(f), knn_predictions(p.subset(f), test, [50])))
+    for f in TUNED_FOREST_RUNS:
+        _, _, tuned = tuned_forest(p, f)
+        runs.append(("tuned forest", float(f), model_predictions(tuned, test)))
     for trees, f in FOREST_RUNS:
         runs.append((f"forest {trees} trees", float(f), model_predictions(fit_forest(p.subset(f), trees), test)))
     for f in NET_RUNS:
