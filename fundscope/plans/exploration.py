@@ -504,6 +504,10 @@ REPORT_QUERIES = {
     "success_by_staff_pick": success_by_staff_pick,
     "success_by_spotlight": success_by_spotlight,
     "pledge_ratio_box": pledge_ratio_box,
+    "success_by_category_year": success_by_category_year,
+    "success_by_country_year": success_by_country_year,
+    "goal_quantiles_by_outcome": goal_quantiles_by_outcome,
+    "pledge_ratio_by_category": pledge_ratio_by_category,
 }
 
 
@@ -522,8 +526,6 @@ def write_exploration_report(spark: SparkSession, data_dir: str, out_dir: str,
     return spark.createDataFrame(rows, "query string, rows long, path string")
 
 
-
-
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every profile, distribution and rate job written under the shared table folder."""
     from fundscope.session import table_path
