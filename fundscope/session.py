@@ -7,6 +7,8 @@ session; nothing here invents a machine-local folder.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,13 +39,16 @@ def build_session(app_name: str = "fundscope", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, registering it with the context.
 
-    Raises when the session names none: jobs must not fall back to a folder
-    that only one machine can see.
+    When the session names none, a session that runs in one local process gets
+    a temporary folder; on a cluster this raises, since jobs must not fall back
+    to a folder that only one machine can see.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if current is None:
+        if not conf_dir and re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            conf_dir = tempfile.mkdtemp(prefix="run-")
         if not conf_dir:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every "
