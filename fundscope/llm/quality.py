@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from fundscope.llm.common import saved, table, whole_text
 
@@ -118,7 +119,7 @@ def scored(docs: DataFrame, model: PairwiseRanker | None, keep: Column | None =
             s = model.scores(x) if model else np.full(len(x), 0.5)
             yield pa.record_batch([batch.column("row"), pa.array(s)], ["row", "score"])
     rows = docs.select((F.struct("*") if keep is None else keep).alias("row"), whole_text().alias("text"))
-    return rows.mapInArrow(score, f"row {rows.schema['row'].dataType.simpleString()}, score double")
+    return rows.mapInArrow(score, StructType([rows.schema["row"], StructField("score", DoubleType())]))
 
 
 def document_quality(spark, data_dir: str) -> DataFrame:

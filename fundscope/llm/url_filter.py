@@ -58,7 +58,8 @@ def ruled(places: DataFrame, rules: Sequence[tuple[str, str, str]]) -> DataFrame
     the rules reach.  Places without a rule are left out.
     """
     deepest = max([1, *(host.count(".") + 1 for _, host, _ in rules)])
-    listed = F.array(*[F.struct(F.lit(v).alias("verdict"), F.lit(h).alias("_rh"), F.lit(p).alias("_rp")) for v, h, p in rules])
+    listed = F.array(*[F.struct(F.lit(v), F.lit(h), F.lit(p)) for v, h, p in rules]).cast(
+        "array<struct<verdict: string, _rh: string, _rp: string>>")
     known = broadcast_if_at_most(places.sparkSession.range(1).select(F.inline(listed)), len(rules))
     labels = F.split("host", r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(deepest))),
