@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,8 @@ import pyarrow as pa
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CUT = re.compile(rf" (?=[^{WHITE}])")
 UNCUT_SPACE = re.compile(rf" (?:[{WHITE}]|\Z)")
-# Pieces remembered by one worker; beyond that it starts afresh.
-MOST_PIECES = 600_000
+# Pieces that one worker gathers before it forgets those not met since it last did.
+MOST_PIECES = 400_000
 # Characters of text that are cut up at once.
 SLICE_CHARS = 1_000_000
 
@@ -42,27 +43,40 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch,
             start, chars, part = i + 1, 0, []
 
 
+class Recent:
+    """Values of the keys met lately, at most about twice MOST_PIECES."""
+
+    def __init__(self):
+        self.known, self.older = {}, {}
+
+    def missing(self, keys: set[str]) -> list[str]:
+        """Those of ``keys`` without a value; the others are in ``known``."""
+        if len(self.known) > MOST_PIECES:
+            self.known, self.older = {}, self.known
+        new = list(filterfalse(self.known.__contains__, keys))
+        self.known.update((k, self.older[k]) for k in new if k in self.older)
+        return list(filterfalse(self.known.__contains__, new))
+
+
 class PieceEncoder:
     """Token ids of whole texts from ``encode``, which takes different pieces and
     gives the ids of each as bytes of little-endian 32-bit integers."""
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self.encode, self.first, self.after = encode, {}, {}
+        self.encode, self.first, self.after = encode, Recent(), Recent()
 
     def ids(self, texts: list[str]) -> list[bytes]:
-        if len(self.first) + len(self.after) > MOST_PIECES:
-            self.first, self.after = {}, {}
         parts = [cut(t) for t in texts]
-        firsts = list({p[0] for p in parts} - self.first.keys())
+        firsts = self.first.missing({p[0] for p in parts})
         words: set[str] = set()
         for p in parts:
             words.update(p[1:])
-        afters = list(words - self.after.keys())
+        afters = self.after.missing(words)
         found = self.encode(firsts + [" " + w for w in afters])
-        self.first.update(zip(firsts, found))
-        self.after.update(zip(afters, found[len(firsts):]))
-        after = self.after.__getitem__
-        return [self.first[p[0]] + b"".join(map(after, p[1:])) for p in parts]
+        self.first.known.update(zip(firsts, found))
+        self.after.known.update(zip(afters, found[len(firsts):]))
+        first, after = self.first.known, self.after.known.__getitem__
+        return [first[p[0]] + b"".join(map(after, p[1:])) for p in parts]
 
 
 def id_lists(ids: list[bytes]) -> pa.ListArray:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import io
 import os
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -76,7 +77,7 @@ def _encoder(path: str, definition) -> PieceEncoder:
 
         def encode(pieces: list[str]) -> list[bytes]:
             found = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-            return [np.array(x.ids, "<i4").tobytes() for x in found]
+            return [array("i", x.ids).tobytes() for x in found]
         _ENCODERS[path] = PieceEncoder(encode)
     return _ENCODERS[path]
 
