@@ -17,9 +17,11 @@ from fundscope.operators import profile
 from fundscope.operators.distribution import box_summary, equal_width_histogram, kernel_density
 from fundscope.operators.order_stats import exact_quantiles
 from fundscope.operators.smoothing import local_quadratic_smoother, smoother_band
+from fundscope.plans.modelling import write_table
 from fundscope.plans.sql_common import (
     CURRENT_CTE, NORM_CTE, box_sql, density_sql, r_log, r_round, rate_sql, smoother_sql,
 )
+from fundscope.session import table_path
 from fundscope.sources.campaigns import (
     load_clean, load_current, load_normalised,
 )
@@ -40,8 +42,8 @@ CURRENT_PROJECTS_SQL = f"WITH {CURRENT_CTE}\nSELECT * FROM cur"
 
 
 def clean_projects_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean twelve-column project table (boolean outcome, rounded log goal)."""
-    return load_clean(spark, data_dir)
+    """The clean twelve-column project table (boolean outcome, rounded log goal), written as a table."""
+    return write_table(load_clean(spark, data_dir), table_path(spark, "clean_projects", data_dir))
 
 
 CLEAN_PROJECTS_SQL = f"""WITH {CURRENT_CTE}
@@ -528,5 +530,4 @@ def write_exploration_report(spark: SparkSession, data_dir: str, out_dir: str,
 
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every profile, distribution and rate job written under the shared table folder."""
-    from fundscope.session import table_path
-    return write_exploration_report(spark, data_dir, table_path(spark, "exploration_report"))
+    return write_exploration_report(spark, data_dir, table_path(spark, "exploration_report", data_dir))

@@ -36,7 +36,7 @@ def split_projects(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
 def holdout_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Split label per project, written as a table."""
     out = split_projects(spark, data_dir, seed).select("project_id", "split")
-    return write_table(out, table_path(spark, "holdout_split"))
+    return write_table(out, table_path(spark, "holdout_split", data_dir, seed))
 
 
 def split_leak_check(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
@@ -51,7 +51,7 @@ def split_leak_check(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
 def size_ladder(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Stratified 1 / 10 / 30 percent subsets of train, written as a table."""
     out = ladder_members(split_projects(spark, data_dir, seed), seed=seed)
-    return write_table(out, table_path(spark, "size_ladder"))
+    return write_table(out, table_path(spark, "size_ladder", data_dir, seed))
 
 
 def train_rate(assigned: DataFrame) -> tuple[int, float]:
@@ -160,7 +160,7 @@ def encoded_projects(spark: SparkSession, data_dir: str, lam: int = DEFAULT_PENA
 def encode_projects(spark: SparkSession, data_dir: str, lam: int = DEFAULT_PENALTY,
                     seed: int = DEFAULT_SEED) -> DataFrame:
     """Every clean project with its eight effects and additive score, written."""
-    return write_table(encoded_projects(spark, data_dir, lam, seed), table_path(spark, "encoded_projects"))
+    return write_table(encoded_projects(spark, data_dir, lam, seed), table_path(spark, "encoded_projects", data_dir, lam, seed))
 
 
 def split_rmse(encoded: DataFrame) -> DataFrame:
@@ -181,11 +181,11 @@ def tune_and_encode(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
     Writes the penalty curve, the effect tables and the encoded table.
     """
     inputs = encoder_inputs(split_projects(spark, data_dir, seed))
-    curve = write_table(penalty_curve_from(inputs), table_path(spark, "penalty_curve"))
+    curve = write_table(penalty_curve_from(inputs), table_path(spark, "penalty_curve", data_dir, seed))
     lam, _ = choose_penalty(curve)
-    write_table(effect_table_rows(effects_at(inputs, lam)), table_path(spark, "effect_tables"))
+    write_table(effect_table_rows(effects_at(inputs, lam)), table_path(spark, "effect_tables", data_dir, seed))
     encoded = encode_with(inputs, lam).withColumn("lambda", F.lit(lam).cast("int"))
-    return write_table(encoded, table_path(spark, "tuned_encoded_projects"))
+    return write_table(encoded, table_path(spark, "tuned_encoded_projects", data_dir, seed))
 
 
 # --- DuckDB restatements ------------------------------------------------------

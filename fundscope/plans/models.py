@@ -388,8 +388,8 @@ def outcome_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tuned = modelling.tune_and_encode(spark, data_dir)
     lam = tuned.select("lambda").first()[0]
-    results = modelling.write_table(model_results(spark, data_dir), table_path(spark, "model_results"))
-    valid = modelling.write_table(validation_score(spark, data_dir), table_path(spark, "validation_score"))
+    results = modelling.write_table(model_results(spark, data_dir), table_path(spark, "model_results", data_dir))
+    valid = modelling.write_table(validation_score(spark, data_dir), table_path(spark, "validation_score", data_dir))
     summary = results.select(F.lit("test").alias("split"), "model", "train_fraction", "n", "accuracy") \
         .unionByName(valid.select(F.col("split"), "model", "train_fraction", "n", "accuracy"))
     return summary.withColumn("lambda", F.lit(lam).cast("int"))

@@ -7,6 +7,7 @@ session; nothing here invents a machine-local folder.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
@@ -62,6 +63,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/fundscope/{name}/{uuid.uuid4().hex}"
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """A stable folder under the checkpoint root for a named output table."""
-    return f"{checkpoint_root(spark)}/fundscope/tables/{name}"
+def table_path(spark: SparkSession, name: str, *inputs) -> str:
+    """A stable folder under the checkpoint root for a named output table.
+
+    ``inputs`` are the data folder and parameters that the table is made from;
+    tables of other inputs lie in other folders.
+    """
+    made_from = hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/fundscope/tables/{name}/{made_from}"

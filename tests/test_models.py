@@ -85,6 +85,34 @@ def test_knn_with_ties_matches_brute_force(spark):
     assert got == expected
 
 
+def test_knn_finds_tied_points_across_cell_edges(spark):
+    # Made-up points on tenths, whose sums with a distance round to either side of an edge.
+    rng = np.random.default_rng(8)
+    x = rng.integers(0, 13, size=(900, 2)) / 10
+    q = np.vstack([rng.integers(0, 13, size=(150, 2)) / 10, rng.integers(0, 26, size=(50, 2)) / 20])
+    tr = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)], "project_id long, f1 double, f2 double")
+    te = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(q)], "project_id long, f1 double, f2 double")
+    got = {(r["test_id"], r["train_id"]) for r in knn.exact_neighbors(tr, te, ["f1", "f2"], 7, block_size=40, test_chunk=32).collect()}
+    d = knn._distances(q, x)
+    kth = np.sort(d, axis=1)[:, 6:7]
+    assert got == set(zip(*(a.tolist() for a in np.nonzero(d <= kth))))
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_home_cell_neighbors_recall(spark, crowded):
+    # Made-up points; crowded ones share a coordinate value, so that one cell holds many blocks.
+    rng = np.random.default_rng(9)
+    x, q = rng.random((6000, 2)), rng.random((400, 2))
+    if crowded:
+        x[:5000, 0], q[:300, 0] = 0.5, 0.5
+    tr = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)], "project_id long, f1 double, f2 double")
+    te = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(q)], "project_id long, f1 double, f2 double")
+    got = {(r["test_id"], r["train_id"]) for r in knn.home_cell_neighbors(tr, te, ["f1", "f2"], 7, block_size=500, test_chunk=64).collect()}
+    nearest = np.argsort(knn._distances(q, x), axis=1)[:, :7]
+    want = {(i, int(j)) for i, row in enumerate(nearest) for j in row}
+    assert len(got & want) >= 0.9 * len(want)
+
+
 KNN_CASES = [
     ("knn_neighbors", M.knn_neighbors, M.KNN_NEIGHBORS_SQL, ["test_id", "train_id"]),
     ("knn_vote_metrics", M.knn_vote_metrics, M.KNN_VOTE_METRICS_SQL, None),
