@@ -7,8 +7,12 @@ Metrics treat failure as the positive class.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -19,7 +23,7 @@ from fundscope.models import knn as knn_model
 from fundscope.models.linear import (
     fit_logistic, least_squares, linear_score, logistic_coefficients, logistic_probability,
 )
-from fundscope.models.metrics import confusion_metrics, null_metrics
+from fundscope.models.metrics import confusion_counts, confusion_metrics, null_metrics
 from fundscope.models.qda import fit_qda, qda_prediction
 from fundscope.operators.encoding import EFFECTS
 from fundscope.operators.splitting import ladder_members
@@ -30,6 +34,8 @@ SEED = 1
 LADDER = ("0.01", "0.1", "0.3")
 # The forest scored on validation: number of trees and training fraction.
 CHOSEN_FOREST = (500, "0.3")
+# Fits that run at the same time; a fit on a small subset leaves most of a cluster idle.
+FITS_AT_ONCE = 8
 
 
 @dataclass
@@ -40,21 +46,31 @@ class Prepared:
     def split(self, name: str) -> DataFrame:
         return self.encoded.filter(F.col("split") == name)
 
-    def subset(self, fraction: str | None) -> DataFrame:
+    def subset(self, fraction: str | float) -> DataFrame:
+        """The training subset of this size; 1 is all of train."""
         train = self.split("train")
-        if fraction is None:
+        if float(fraction) == 1:
             return train
         ids = self.ladder.filter(F.col("fraction") == float(fraction)).select("project_id")
         return train.join(ids, "project_id", "left_semi")
 
 
+def with_ladder(encoded: DataFrame, seed: int = SEED) -> Prepared:
+    """Draw the training-size ladder of a materialised encoded table."""
+    ladder = ladder_members(encoded, seed=seed, fractions=LADDER, outcome="y")
+    return Prepared(encoded, ladder.checkpoint(eager=True))
+
+
 def prepare(spark: SparkSession, data_dir: str, lam: int = modelling.DEFAULT_PENALTY,
             seed: int = SEED) -> Prepared:
     """Encode once (checkpointed) and draw the training-size ladder."""
-    inputs = modelling.encoder_inputs(modelling.split_projects(spark, data_dir, seed))
-    encoded = modelling.encode_with(inputs, lam).checkpoint(eager=True)
-    ladder = ladder_members(inputs.assigned, seed=seed, fractions=LADDER).checkpoint(eager=True)
-    return Prepared(encoded, ladder)
+    return with_ladder(modelling.encoded_projects(spark, data_dir, lam, seed).checkpoint(eager=True), seed)
+
+
+def at_once(spark: SparkSession, fits: Sequence[Callable]) -> list:
+    """Results of independent fits, several of which run at the same time."""
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        return pool.map(lambda fit: fit(), [inheritable_thread_target(spark)(fit) for fit in fits], chunksize=1)
 
 
 def _with_features(df: DataFrame) -> DataFrame:
@@ -85,16 +101,25 @@ def logistic_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame
                                  "term string, coefficient double")
 
 
+def logistic_predictions(train: DataFrame, target: DataFrame) -> DataFrame:
+    coef = logistic_coefficients(fit_logistic(train, EFFECTS))
+    return target.withColumn("prediction", F.when(logistic_probability(coef, EFFECTS) > 0.5, 1.0).otherwise(0.0))
+
+
 def logistic_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     p = prepare(spark, data_dir)
-    coef = logistic_coefficients(fit_logistic(p.split("train"), EFFECTS))
-    scored = p.split("test").withColumn(
-        "prediction", F.when(logistic_probability(coef, EFFECTS) > 0.5, 1.0).otherwise(0.0))
-    return confusion_metrics(scored)
+    return confusion_metrics(logistic_predictions(p.split("train"), p.split("test")))
 
 
 # --- quadratic discriminant --------------------------------------------------------
 
+def qda_predictions(train: DataFrame, target: DataFrame) -> DataFrame:
+    """Null predictions where a class has a singular covariance."""
+    models = fit_qda(train, EFFECTS)
+    return target.withColumn("prediction", F.lit(None).cast("double") if models is None
+                             else qda_prediction(models, EFFECTS))
+
+
 def qda_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     p = prepare(spark, data_dir)
     models = fit_qda(p.split("train"), EFFECTS)
@@ -150,10 +175,8 @@ def approx_knn_neighbors(spark: SparkSession, data_dir: str, k: int = 7) -> Data
 
 # --- forest and network ---------------------------------------------------------------
 
-FOREST_RUNS = [(50, "0.1"), (200, "0.1"), (500, "0.1"), (500, "0.3")]
 # Forests whose features-per-split is tuned by bootstrap on 1 and 10 % of train.
 TUNED_FOREST_RUNS = ["0.01", "0.1"]
-NET_RUNS = ["0.01", "0.1", "0.3"]
 
 
 def fit_forest(train: DataFrame, trees: int, seed: int = SEED, weight: str | None = None):
@@ -172,39 +195,113 @@ def fit_net(train: DataFrame, hidden: int = 5, seed: int = SEED):
 
 
 def model_predictions(model, target: DataFrame) -> DataFrame:
-    return model.transform(_with_features(target)).select("project_id", "y", "prediction")
+    """The target rows with the model's prediction."""
+    return model.transform(_with_features(target)).drop("features", "rawPrediction", "probability")
+
+
+# --- comparison of all models ------------------------------------------------------------
 
+# (model, share of train it is fitted on, its neighbours or trees)
+Fit = tuple[str, float, int | None]
+FORESTS: list[Fit] = [("forest", 0.01, 500), ("forest", 0.1, 50), ("forest", 0.1, 200), ("forest", 0.1, 500),
+                      ("forest", 0.3, 500)]
+NETS: list[Fit] = [("net", 0.01, None), ("net", 0.1, None), ("net", 0.3, None)]
+COMPARED: list[Fit] = [
+    ("linear", 1.0, None), ("linear", 0.01, None), ("logistic", 1.0, None), ("qda", 1.0, None),
+    ("knn", 0.01, 7), ("knn", 0.01, 50), ("knn", 0.1, 50), ("knn", 0.3, 50), *FORESTS, *NETS]
+MEMBERS: list[Fit] = [("linear", 0.01, None), ("knn", 0.3, 50), ("forest", 0.3, 500), ("net", 0.3, None)]
+CHOSEN: Fit = ("forest", float(CHOSEN_FOREST[1]), CHOSEN_FOREST[0])
 
-def _metric_row(df: DataFrame, **labels) -> DataFrame:
-    m = confusion_metrics(df)
-    return m.select(*[F.lit(v).alias(k) for k, v in labels.items()], "*")
+PREDICTORS: dict[str, Callable[[DataFrame, DataFrame, int | None], DataFrame]] = {
+    "linear": lambda train, target, _: linear_predictions(train, target),
+    "logistic": lambda train, target, _: logistic_predictions(train, target),
+    "qda": lambda train, target, _: qda_predictions(train, target),
+    "knn": lambda train, target, k: target.join(
+        knn_predictions(train, target, [k]).select(F.col("test_id").alias("project_id"), "prediction"), "project_id"),
+    "forest": lambda train, target, trees: model_predictions(fit_forest(train, trees), target),
+    "net": lambda train, target, _: model_predictions(fit_net(train), target),
+}
+
+
+def labelled(predictions: DataFrame, model: str, share: float | None, setting: int | None) -> DataFrame:
+    return predictions.select(
+        F.lit(model).alias("model"), F.lit(share).cast("double").alias("train_share"),
+        F.lit(setting).cast("int").alias("setting"), "split", "project_id", "y", "prediction")
+
+
+def predictions(p: Prepared, fits: Sequence[Fit], validated: Sequence[Fit] = ()) -> DataFrame:
+    """Fit each model once and predict the test projects with it.
+
+    Models in ``validated`` predict the validation projects too.  What a model
+    predicts is checkpointed, so nothing is fitted or scored a second time.
+    """
+    subsets = {share: p.subset(share).checkpoint(eager=True) for share in {share for _, share, _ in fits}}
+
+    def scored(fit: Fit) -> DataFrame:
+        model, share, setting = fit
+        target = p.encoded.filter(F.col("split").isin("test", *(["validation"] if fit in validated else [])))
+        return labelled(PREDICTORS[model](subsets[share], target, setting), *fit).checkpoint(eager=True)
+
+    longest_first = sorted(fits, key=lambda fit: -fit[1] * (fit[2] or 1))
+    return reduce(DataFrame.unionByName, at_once(p.encoded.sparkSession, [lambda f=f: scored(f) for f in longest_first]))
+
+
+def ensemble_vote(predicted: DataFrame) -> DataFrame:
+    """Majority of the four members' test predictions; two against two is failure."""
+    member = reduce(lambda a, b: a | b, [
+        (F.col("model") == model) & (F.col("train_share") == share) & F.col("setting").eqNullSafe(F.lit(setting))
+        for model, share, setting in MEMBERS])
+    votes = predicted.filter(member & (F.col("split") == "test")).groupBy("split", "project_id", "y").agg(
+        F.sum("prediction").alias("successes"))
+    return labelled(votes.withColumn("prediction", (F.col("successes") > len(MEMBERS) / 2).cast("double")),
+                    "ensemble", None, None)
 
 
 def forest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Random forests of 50 to 500 trees on 10 and 30 percent subsets, on test."""
-    p = prepare(spark, data_dir)
-    test = p.split("test")
-    rows = [_metric_row(model_predictions(fit_forest(p.subset(f), trees), test),
-                        trees=trees, train_fraction=float(f)) for trees, f in FOREST_RUNS]
-    return _union(rows)
+    """Random forests of 50 to 500 trees on 1, 10 and 30 percent subsets, on test."""
+    return confusion_metrics(predictions(prepare(spark, data_dir), FORESTS), "setting", "train_share") \
+        .withColumnsRenamed({"setting": "trees", "train_share": "train_fraction"})
 
 
 def net_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single-hidden-layer networks on 1, 10 and 30 percent subsets, on test."""
-    p = prepare(spark, data_dir)
-    test = p.split("test")
-    return _union([_metric_row(model_predictions(fit_net(p.subset(f)), test), train_fraction=float(f))
-                   for f in NET_RUNS])
+    return confusion_metrics(predictions(prepare(spark, data_dir), NETS), "train_share") \
+        .withColumnRenamed("train_share", "train_fraction")
+
+
+def vote_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard vote of linear (1 %), kNN k = 50, forest 500 trees and net (30 %); 2-2 is failure."""
+    return confusion_metrics(ensemble_vote(predictions(prepare(spark, data_dir), MEMBERS)))
+
 
+def model_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-by-two table of actual against predicted outcome on test for every compared model."""
+    predicted = predictions(prepare(spark, data_dir), COMPARED)
+    return confusion_counts(predicted.unionByName(ensemble_vote(predicted)), "model", "train_share", "setting")
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
 
+def comparison(p: Prepared, predicted: DataFrame) -> DataFrame:
+    """Test accuracy of the compared models, their ensemble and the tuned forests."""
+    tuned = []
+    for fraction in TUNED_FOREST_RUNS:
+        _, best, forest = tuned_forest(p.subset(fraction))
+        tuned.append(labelled(model_predictions(forest, p.split("test")), "tuned forest", float(fraction), int(best)))
+    everything = reduce(DataFrame.unionByName, [predicted.filter(F.col("split") == "test"), ensemble_vote(predicted), *tuned])
+    return confusion_metrics(everything, "model", "train_share", "setting") \
+        .select("model", "train_share", "setting", "n", "accuracy")
 
-# --- tuning, ensemble, comparison, validation ------------------------------------------
+
+def model_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test accuracy of every fitted model and training-subset size.
+
+    ``setting`` is the number of neighbours or trees, or a tuned forest's
+    features per split.  A model that cannot be fitted has no accuracy.
+    """
+    p = prepare(spark, data_dir)
+    return comparison(p, predictions(p, COMPARED))
+
+
+# --- tuning and validation ------------------------------------------
 
 def bootstrap_weight(id_col: str, replicate: int, seed: int) -> F.Column:
     """Poisson(1) resampling weight of a row from a hash of (id, replicate)."""
@@ -223,42 +320,43 @@ def bootstrap_weight(id_col: str, replicate: int, seed: int) -> F.Column:
     return expr
 
 
-def tuned_forest(p: Prepared, fraction: str, replicates: int = 5, trees: int = 50):
-    """Bootstrap tuning of the forest's features-per-split on a training subset.
+def tuned_forest(train: DataFrame, replicates: int = 5, trees: int = 50):
+    """Bootstrap tuning of the forest's features-per-split on ``train``.
 
     For each setting and replicate, rows get Poisson(1) weights; the forest is
     fitted with them and scored on the rows left out (weight 0).  The setting
-    with the best mean out-of-bag accuracy is refitted on the whole subset.
+    with the best mean out-of-bag accuracy is refitted on all rows.
     Returns the per-setting rows (setting, mean, min, max), the chosen
     setting and the refitted model.
     """
-    train = p.subset(fraction)
+    train = train.checkpoint(eager=True)
+
+    def fit(rows: DataFrame, mtry: str, seed: int, **more):
+        return RandomForestClassifier(labelCol="y", featuresCol="features", numTrees=trees, featureSubsetStrategy=mtry,
+                                      maxDepth=10, maxBins=64, seed=seed, **more).fit(_with_features(rows))
+
+    def left_out_accuracy(mtry: str, replicate: int) -> float:
+        weighted = train.withColumn("w", bootstrap_weight("project_id", replicate, SEED))
+        model = fit(weighted.filter(F.col("w") > 0), mtry, SEED + replicate, weightCol="w")
+        accuracy = confusion_metrics(model_predictions(model, weighted.filter(F.col("w") == 0))).first()["accuracy"]
+        return float("nan") if accuracy is None else accuracy
+
+    settings = ("2", "5", "8")
+    found = at_once(train.sparkSession, [lambda m=m, b=b: left_out_accuracy(m, b)
+                                         for m in settings for b in range(replicates)])
     rows = []
-    for mtry in ("2", "5", "8"):
-        accs = []
-        for b in range(replicates):
-            weighted = train.withColumn("w", bootstrap_weight("project_id", b, SEED))
-            rf = RandomForestClassifier(labelCol="y", featuresCol="features", numTrees=trees,
-                                        featureSubsetStrategy=mtry, maxDepth=10, maxBins=64,
-                                        weightCol="w", seed=SEED + b)
-            model = rf.fit(_with_features(weighted.filter(F.col("w") > 0)))
-            oob = model_predictions(model, weighted.filter(F.col("w") == 0))
-            acc = oob.agg(F.avg(F.when(F.col("prediction") == F.col("y"), 1.0).otherwise(0.0))).first()[0]
-            accs.append(acc if acc is not None else float("nan"))
-        mean = sum(accs) / len(accs)
-        rows.append((mtry, mean, float(min(accs)), float(max(accs))))
+    for i, mtry in enumerate(settings):
+        accuracies = found[i * replicates:(i + 1) * replicates]
+        rows.append((mtry, sum(accuracies) / replicates, min(accuracies), max(accuracies)))
     best = max(rows, key=lambda r: (r[1], -int(r[0])))[0]
-    rf = RandomForestClassifier(labelCol="y", featuresCol="features", numTrees=trees,
-                                featureSubsetStrategy=best, maxDepth=10, maxBins=64, seed=SEED)
-    return rows, best, rf.fit(_with_features(train))
+    return rows, best, fit(train, best, SEED)
 
 
-def tuned_model_search(spark: SparkSession, data_dir: str, replicates: int = 5,
-                       fraction: str = "0.1", trees: int = 50) -> DataFrame:
-    """Bootstrap tuning of the forest's features-per-split, refit on all rows
-    of the subset and scored on test."""
+def tuned_model_search(spark: SparkSession, data_dir: str, replicates: int = 5, trees: int = 50) -> DataFrame:
+    """Bootstrap tuning of the forest's features-per-split on the training
+    projects; the best setting is refitted on all of them and scored on test."""
     p = prepare(spark, data_dir)
-    rows, best, refit = tuned_forest(p, fraction, replicates, trees)
+    rows, best, refit = tuned_forest(p.split("train"), replicates, trees)
     test_acc = confusion_metrics(model_predictions(refit, p.split("test"))).first()["accuracy"]
     return spark.createDataFrame(
         [(int(m), mean, lo, hi, m == best, test_acc if m == best else None) for m, mean, lo, hi in rows],
@@ -266,69 +364,14 @@ def tuned_model_search(spark: SparkSession, data_dir: str, replicates: int = 5,
         "max_oob_accuracy double, selected boolean, test_accuracy double")
 
 
-def ensemble_members(p: Prepared) -> dict[str, DataFrame]:
-    test = p.split("test")
-    return {
-        "linear": linear_predictions(p.subset("0.01"), test).select("project_id", "prediction"),
-        "knn": knn_predictions(p.subset("0.3"), test, [50]).select(
-            F.col("test_id").alias("project_id"), "prediction"),
-        "forest": model_predictions(fit_forest(p.subset("0.3"), 500), test).select("project_id", "prediction"),
-        "net": model_predictions(fit_net(p.subset("0.3")), test).select("project_id", "prediction"),
-    }
-
-
-def ensemble_vote(p: Prepared, members: dict[str, DataFrame]) -> DataFrame:
-    votes = p.split("test").select("project_id", "y")
-    for name, pred in members.items():
-        votes = votes.join(pred.withColumnRenamed("prediction", f"p_{name}"), "project_id", "left")
-    mean = sum((F.coalesce(F.col(f"p_{n}"), F.lit(0.0)) for n in members), F.lit(0.0)) / len(members)
-    return votes.withColumn("prediction", F.when(mean > 0.5, 1.0).otherwise(0.0))
-
-
-def vote_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hard vote of linear (1 %), kNN k = 50, forest 500 trees and net (30 %); 2-2 is failure."""
-    p = prepare(spark, data_dir)
-    return confusion_metrics(ensemble_vote(p, ensemble_members(p)))
-
-
-def model_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test accuracy of every fitted model and training-subset size."""
-    p = prepare(spark, data_dir)
-    train, test = p.split("train"), p.split("test")
-    runs: list[tuple[str, float, DataFrame]] = [
-        ("least squares", 1.0, linear_predictions(train, test)),
-        ("least squares", 0.01, linear_predictions(p.subset("0.01"), test)),
-    ]
-    coef = logistic_coefficients(fit_logistic(train, EFFECTS))
-    runs.append(("logistic", 1.0, test.withColumn(
-        "prediction", F.when(logistic_probability(coef, EFFECTS) > 0.5, 1.0).otherwise(0.0))))
-    qda = fit_qda(train, EFFECTS)
-    if qda is not None:
-        runs.append(("qda", 1.0, test.withColumn("prediction", qda_prediction(qda, EFFECTS))))
-    runs.append(("knn k=7", 0.01, knn_predictions(p.subset("0.01"), test, [7])))
-    for f in LADDER:
-        runs.append(("knn k=50", float(f), knn_predictions(p.subset(f), test, [50])))
-    for f in TUNED_FOREST_RUNS:
-        _, _, tuned = tuned_forest(p, f)
-        runs.append(("tuned forest", float(f), model_predictions(tuned, test)))
-    for trees, f in FOREST_RUNS:
-        runs.append((f"forest {trees} trees", float(f), model_predictions(fit_forest(p.subset(f), trees), test)))
-    for f in NET_RUNS:
-        runs.append(("net", float(f), model_predictions(fit_net(p.subset(f)), test)))
-    rows = [_metric_row(df, model=name, train_fraction=frac).select("model", "train_fraction", "n", "accuracy")
-            for name, frac, df in runs]
-    rows.append(_metric_row(ensemble_vote(p, ensemble_members(p)), model="vote ensemble",
-                            train_fraction=0.3).select("model", "train_fraction", "n", "accuracy"))
-    return _union(rows)
-
-
 def validation_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chosen forest (500 trees, 30 % of train) scored on validation."""
-    p = prepare(spark, data_dir)
-    trees, fraction = CHOSEN_FOREST
-    model = fit_forest(p.subset(fraction), trees)
-    return _metric_row(model_predictions(model, p.split("validation")), model=f"forest {trees} trees",
-                       train_fraction=float(fraction), split="validation")
+    return validation_metrics(predictions(prepare(spark, data_dir), [CHOSEN], validated=[CHOSEN]))
+
+
+def validation_metrics(predicted: DataFrame) -> DataFrame:
+    return confusion_metrics(predicted.filter(F.col("split") == "validation"),
+                             "model", "train_share", "setting", "split")
 
 
 # --- feature importance and calibration ------------------------------------------
@@ -383,16 +426,17 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def outcome_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole job: clean, split, tune the penalty, encode, fit, compare, validate.
 
-    Writes the penalty curve, effect tables, encoded table, model comparison
-    and validation score under the shared table folder; returns the summary.
+    Every model is fitted once, on effects at the tuned penalty.  Writes the
+    penalty curve, effect tables, encoded table, model comparison and
+    validation score under the shared table folder; returns the summary.
     """
     tuned = modelling.tune_and_encode(spark, data_dir)
-    lam = tuned.select("lambda").first()[0]
-    results = modelling.write_table(model_results(spark, data_dir), table_path(spark, "model_results", data_dir))
-    valid = modelling.write_table(validation_score(spark, data_dir), table_path(spark, "validation_score", data_dir))
-    summary = results.select(F.lit("test").alias("split"), "model", "train_fraction", "n", "accuracy") \
-        .unionByName(valid.select(F.col("split"), "model", "train_fraction", "n", "accuracy"))
-    return summary.withColumn("lambda", F.lit(lam).cast("int"))
+    p = with_ladder(tuned)
+    predicted = predictions(p, COMPARED, validated=[CHOSEN])
+    results = modelling.write_table(comparison(p, predicted), table_path(spark, "model_results", data_dir))
+    valid = modelling.write_table(validation_metrics(predicted), table_path(spark, "validation_score", data_dir))
+    summary = results.withColumn("split", F.lit("test")).unionByName(valid.select(*results.columns, "split"))
+    return summary.withColumn("lambda", F.lit(tuned.first()["lambda"]))
 
 
 # --- DuckDB restatements of the neighbour jobs ------------------------------------

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 
 from fundscope.models import knn
 from fundscope.models.linear import fit_logistic, least_squares, logistic_coefficients
-from fundscope.models.metrics import confusion_metrics
+from fundscope.models.metrics import confusion_counts, confusion_metrics
 from fundscope.models.qda import fit_qda, qda_prediction
 from fundscope.operators.encoding import EFFECTS
+from fundscope.plans import modelling
 from fundscope.plans import models as M
-from tests.conftest import assert_same_rows, duck_rows
+from tests.conftest import assert_same_rows, data_dir, duck_rows
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +33,56 @@ def test_confusion_metrics_fixture(spark):
     assert m["kappa"] == pytest.approx((0.7 - pe) / (1 - pe))
 
 
+def test_confusion_counts_per_model(spark):
+    # Made-up outcomes and predictions; model b could not be fitted.
+    rows = [("a", 1.0, 1.0)] * 3 + [("a", 1.0, 0.0)] + [("a", 0.0, 1.0)] * 2 + [("b", 0.0, None), ("b", 1.0, None)]
+    counts = confusion_counts(spark.createDataFrame(rows, "model string, y double, prediction double"), "model")
+    assert sorted(map(tuple, counts.collect())) == [("a", 0, 2, 1, 3), ("b", None, None, None, None)]
+
+
+def test_ensemble_needs_more_than_half(spark):
+    # Made-up predictions: the members' votes for each project, and other models that have no vote.
+    votes = {1: (1.0, 1.0, 1.0, 0.0), 2: (1.0, 1.0, 0.0, 0.0), 3: (0.0, 0.0, 0.0, 1.0)}
+    rows = [(*fit, "test", i, 1.0, p) for i, ps in votes.items() for fit, p in zip(M.MEMBERS, ps)]
+    rows += [("forest", 0.1, 500, "test", i, 1.0, 1.0) for i in votes] + [(*M.MEMBERS[0], "validation", 4, 1.0, 1.0)]
+    table = spark.createDataFrame(rows, "model string, train_share double, setting int, split string, "
+                                        "project_id long, y double, prediction double")
+    assert {r["project_id"]: r["prediction"] for r in M.ensemble_vote(table).collect()} == {1: 1.0, 2: 0.0, 3: 0.0}
+
+
+def test_every_model_predicts_its_split(spark, prepared):
+    fits = [fit for fit in M.COMPARED if fit[2] != 500 or fit[1] == 0.3]
+    predicted = M.predictions(prepared, fits, validated=[M.CHOSEN]).toPandas()
+    truth = prepared.encoded.select("project_id", "split", "y").toPandas().set_index("project_id")
+    assert (truth.loc[predicted["project_id"], ["split", "y"]].to_numpy() == predicted[["split", "y"]].to_numpy()).all()
+    found = predicted.groupby(["model", "train_share", "setting", "split"], dropna=False)["project_id"].agg(["size", "nunique"])
+    sizes = truth["split"].value_counts()
+    assert len(found) == len(fits) + 1
+    assert all(size == distinct == sizes[key[-1]] for key, (size, distinct) in zip(found.index, found.to_numpy()))
+    right = (predicted["y"] == predicted["prediction"]).groupby([predicted["model"], predicted["train_share"]]).mean()
+    assert (right.xs(0.3, level="train_share") > 0.6).all() and (right.xs(1.0, level="train_share") > 0.6).all()
+
+
+def test_whole_job_fits_models_at_its_penalty(spark):
+    folder = data_dir("sf0.001")
+    rows = M.outcome_model_job(spark, folder).collect()
+    penalty = rows[0]["lambda"]
+    assert penalty == modelling.best_penalty(spark, folder).first()["lambda"]
+    assert {r["split"] for r in rows} == {"test", "validation"} and {r["lambda"] for r in rows} == {penalty}
+    encoded = modelling.encoded_projects(spark, folder, penalty)
+    linear = confusion_metrics(M.linear_predictions(encoded.filter("split = 'train'"), encoded.filter("split = 'test'")))
+    got = next(r for r in rows if (r["model"], r["train_share"]) == ("linear", 1.0))
+    assert (got["n"], got["accuracy"]) == tuple(linear.select("n", "accuracy").first())
+
+
+def test_tuned_forest_is_chosen_by_left_out_rows(spark):
+    rows = M.tuned_model_search(spark, data_dir("sf0.001"), replicates=2, trees=5).collect()
+    chosen = [r for r in rows if r["selected"]]
+    assert sorted(r["features_per_split"] for r in rows) == [2, 5, 8] and len(chosen) == 1
+    assert chosen[0]["mean_oob_accuracy"] == max(r["mean_oob_accuracy"] for r in rows)
+    assert [r["test_accuracy"] is not None for r in rows] == [r["selected"] for r in rows]
+
+
 def test_least_squares_matches_numpy(prepared):
     _, x, y = _arrays(prepared.split("train"))
     design = np.column_stack([np.ones(len(x)), x])
