@@ -105,6 +105,13 @@ def staged_effects(stats: DataFrame, lambdas: Sequence[int], n_stages: int = len
     return effects
 
 
+def fit_effects(rows: DataFrame, lam: int, y: str = "y") -> tuple[DataFrame, float, int]:
+    """Effects at one penalty fitted on all ``rows``, their mean outcome and their number."""
+    n, mu = rows.agg(F.count(F.lit(1)), F.avg(y)).first()
+    stats = level_statistics(rows, mu, y=y).checkpoint(eager=True)
+    return staged_effects(stats, [lam]), mu, n
+
+
 def sweep_errors(effects: DataFrame, test_stats: DataFrame, test_n: int, test_q: float) -> DataFrame:
     """Root mean squared error on the split described by ``test_stats``, per lam."""
     e1 = effects.select(F.col("lam"), F.col("k").alias("k1"), F.col("level").alias("l1"), F.col("b").alias("b1"))
@@ -129,19 +136,21 @@ def sweep_errors(effects: DataFrame, test_stats: DataFrame, test_n: int, test_q:
 
 def attach_effects(rows: DataFrame, effects: DataFrame, mu: float,
                    stages: Sequence[tuple[str, str]] = STAGES) -> DataFrame:
-    """Add the effect column of every stage (0 for unseen levels) and ``pred``.
+    """Add the effect column of every stage (0 for unseen levels), ``pred`` and
+    ``unseen_levels``, the number of the row's levels that have no effect.
 
     ``effects`` holds one penalty (columns k, level, b).  Each stage's table
     is small and broadcast when its row count allows; the join is many-to-one
     so the row count is unchanged.
     """
-    out = rows
+    out = rows.withColumn("unseen_levels", F.lit(0))
     for k, (name, col) in enumerate(stages, start=1):
         table = effects.filter(F.col("k") == k).select(F.col("level").alias(f"_lv{k}"),
                                                        F.col("b").alias(f"_b{k}"))
         size = table.count()
         right = broadcast_if_at_most(table, size)
         out = out.join(right, level(col).eqNullSafe(right[f"_lv{k}"]), "left") \
+            .withColumn("unseen_levels", F.col("unseen_levels") + F.col(f"_b{k}").isNull().cast("int")) \
             .withColumn(name, F.coalesce(F.col(f"_b{k}"), F.lit(0.0))).drop(f"_lv{k}", f"_b{k}")
     pred = F.lit(mu)
     for name, _ in stages:

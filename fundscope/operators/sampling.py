@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fundscope.operators.broadcast import counted_broadcast
+
 
 def draw_key(id_col: str, salt: str) -> Column:
     return F.md5(F.concat(F.col(id_col).cast("string"), F.lit(":" + salt)))
@@ -117,13 +119,14 @@ def stratified_flag(df: DataFrame, id_col: str, strata_col: str, fraction,
 def seen_flags(df: DataFrame, reference: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``seen_<col>``: the row's value (null equal to null) occurs in ``reference``.
 
-    The distinct values of a key column are few; adaptive execution measures
-    them at run time and broadcasts them when they fit the broadcast
-    threshold, joining by shuffle otherwise.
+    The distinct values of each column are materialised and counted, and
+    broadcast when they are few, so that the rows themselves are not shuffled
+    by a skewed key.
     """
     out = df
     for c in columns:
         right = reference.select(F.col(c).alias("_v")).distinct().withColumn("_hit", F.lit(True))
+        right, _ = counted_broadcast(right.checkpoint(eager=True))
         out = out.join(right, out[c].eqNullSafe(right["_v"]), "left") \
             .withColumn(f"seen_{c}", F.coalesce(F.col("_hit"), F.lit(False))).drop("_v", "_hit")
     return out

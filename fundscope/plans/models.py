@@ -179,13 +179,10 @@ def approx_knn_neighbors(spark: SparkSession, data_dir: str, k: int = 7) -> Data
 TUNED_FOREST_RUNS = ["0.01", "0.1"]
 
 
-def fit_forest(train: DataFrame, trees: int, seed: int = SEED, weight: str | None = None):
-    rf = RandomForestClassifier(labelCol="y", featuresCol="features", numTrees=trees,
-                                featureSubsetStrategy="2", maxDepth=10, maxBins=64,
-                                subsamplingRate=1.0, seed=seed)
-    if weight:
-        rf = rf.setWeightCol(weight)
-    return rf.fit(_with_features(train))
+def fit_forest(train: DataFrame, trees: int, seed: int = SEED, features_per_split: int = 2):
+    return RandomForestClassifier(labelCol="y", featuresCol="features", numTrees=trees,
+                                  featureSubsetStrategy=str(features_per_split), maxDepth=10, maxBins=64,
+                                  subsamplingRate=1.0, seed=seed).fit(_with_features(train))
 
 
 def fit_net(train: DataFrame, hidden: int = 5, seed: int = SEED):
@@ -285,7 +282,7 @@ def comparison(p: Prepared, predicted: DataFrame) -> DataFrame:
     tuned = []
     for fraction in TUNED_FOREST_RUNS:
         _, best, forest = tuned_forest(p.subset(fraction))
-        tuned.append(labelled(model_predictions(forest, p.split("test")), "tuned forest", float(fraction), int(best)))
+        tuned.append(labelled(model_predictions(forest, p.split("test")), "tuned forest", float(fraction), best))
     everything = reduce(DataFrame.unionByName, [predicted.filter(F.col("split") == "test"), ensemble_vote(predicted), *tuned])
     return confusion_metrics(everything, "model", "train_share", "setting") \
         .select("model", "train_share", "setting", "n", "accuracy")
@@ -320,48 +317,61 @@ def bootstrap_weight(id_col: str, replicate: int, seed: int) -> F.Column:
     return expr
 
 
-def tuned_forest(train: DataFrame, replicates: int = 5, trees: int = 50):
-    """Bootstrap tuning of the forest's features-per-split on ``train``.
+def resampled_choice(train: DataFrame, settings: Sequence[int], fit: Callable, replicates: int):
+    """Choose a model's setting by bootstrap on ``train``; ``fit`` takes (rows, setting, seed).
 
-    For each setting and replicate, rows get Poisson(1) weights; the forest is
-    fitted with them and scored on the rows left out (weight 0).  The setting
-    with the best mean out-of-bag accuracy is refitted on all rows.
-    Returns the per-setting rows (setting, mean, min, max), the chosen
-    setting and the refitted model.
+    For each setting and replicate, rows are repeated Poisson(1) times; the
+    model is fitted on them and scored on the rows left out.  The setting with
+    the best mean accuracy (the smallest on a tie) is refitted on all rows.
+    Returns the rows (setting, mean, min, max), the choice and the refitted model.
     """
     train = train.checkpoint(eager=True)
 
-    def fit(rows: DataFrame, mtry: str, seed: int, **more):
-        return RandomForestClassifier(labelCol="y", featuresCol="features", numTrees=trees, featureSubsetStrategy=mtry,
-                                      maxDepth=10, maxBins=64, seed=seed, **more).fit(_with_features(rows))
-
-    def left_out_accuracy(mtry: str, replicate: int) -> float:
-        weighted = train.withColumn("w", bootstrap_weight("project_id", replicate, SEED))
-        model = fit(weighted.filter(F.col("w") > 0), mtry, SEED + replicate, weightCol="w")
-        accuracy = confusion_metrics(model_predictions(model, weighted.filter(F.col("w") == 0))).first()["accuracy"]
+    def left_out_accuracy(setting: int, replicate: int) -> float:
+        drawn = train.withColumn("times", bootstrap_weight("project_id", replicate, SEED).cast("int"))
+        repeated = drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times")))).filter("times > 0")
+        model = fit(repeated, setting, SEED + replicate)
+        accuracy = confusion_metrics(model_predictions(model, drawn.filter("times = 0"))).first()["accuracy"]
         return float("nan") if accuracy is None else accuracy
 
-    settings = ("2", "5", "8")
-    found = at_once(train.sparkSession, [lambda m=m, b=b: left_out_accuracy(m, b)
-                                         for m in settings for b in range(replicates)])
+    found = at_once(train.sparkSession, [lambda s=s, b=b: left_out_accuracy(s, b)
+                                         for s in settings for b in range(replicates)])
     rows = []
-    for i, mtry in enumerate(settings):
+    for i, setting in enumerate(settings):
         accuracies = found[i * replicates:(i + 1) * replicates]
-        rows.append((mtry, sum(accuracies) / replicates, min(accuracies), max(accuracies)))
-    best = max(rows, key=lambda r: (r[1], -int(r[0])))[0]
+        rows.append((setting, sum(accuracies) / replicates, min(accuracies), max(accuracies)))
+    best = max(rows, key=lambda r: (r[1], -r[0]))[0]
     return rows, best, fit(train, best, SEED)
 
 
+def tuned_forest(train: DataFrame, replicates: int = 5, trees: int = 50):
+    """A forest whose features per split are chosen by resampling ``train``."""
+    return resampled_choice(train, (2, 5, 8), lambda rows, m, seed: fit_forest(rows, trees, seed, m), replicates)
+
+
+def choice_report(spark: SparkSession, name: str, choice, test: DataFrame) -> DataFrame:
+    """Accuracies per setting, and that of the refitted choice on test."""
+    rows, best, refit = choice
+    test_accuracy = confusion_metrics(model_predictions(refit, test)).first()["accuracy"]
+    return spark.createDataFrame(
+        [(*row, row[0] == best, test_accuracy if row[0] == best else None) for row in rows],
+        f"{name} int, mean_oob_accuracy double, min_oob_accuracy double, "
+        "max_oob_accuracy double, selected boolean, test_accuracy double")
+
+
 def tuned_model_search(spark: SparkSession, data_dir: str, replicates: int = 5, trees: int = 50) -> DataFrame:
     """Bootstrap tuning of the forest's features-per-split on the training
     projects; the best setting is refitted on all of them and scored on test."""
     p = prepare(spark, data_dir)
-    rows, best, refit = tuned_forest(p.split("train"), replicates, trees)
-    test_acc = confusion_metrics(model_predictions(refit, p.split("test"))).first()["accuracy"]
-    return spark.createDataFrame(
-        [(int(m), mean, lo, hi, m == best, test_acc if m == best else None) for m, mean, lo, hi in rows],
-        "features_per_split int, mean_oob_accuracy double, min_oob_accuracy double, "
-        "max_oob_accuracy double, selected boolean, test_accuracy double")
+    return choice_report(spark, "features_per_split", tuned_forest(p.split("train"), replicates, trees), p.split("test"))
+
+
+def net_resampled_size(spark: SparkSession, data_dir: str, replicates: int = 5,
+                       sizes: Sequence[int] = (1, 3, 5)) -> DataFrame:
+    """Bootstrap choice of the network's hidden units on the training projects;
+    the best size is refitted on all of them and scored on test."""
+    p = prepare(spark, data_dir)
+    return choice_report(spark, "hidden_units", resampled_choice(p.split("train"), sizes, fit_net, replicates), p.split("test"))
 
 
 def validation_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -423,6 +433,22 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(calibration_bins(forest).select(F.lit(f"forest {trees} trees").alias("model"), "*")))
 
 
+def validation_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibration of the chosen forest on the validation projects.
+
+    One row for each tenth of predicted success probability, empty ones too.
+    """
+    p = prepare(spark, data_dir)
+    trees, fraction = CHOSEN_FOREST
+    scored = fit_forest(p.subset(fraction), trees).transform(_with_features(p.split("validation"))).select(
+        "y", vector_to_array("probability")[1].alias("probability"))
+    bins = spark.range(CALIBRATION_BINS).select(F.col("id").cast("int").alias("bin"))
+    n = F.coalesce("n", F.lit(0)).cast("long")
+    return bins.join(calibration_bins(scored), "bin", "left").select(
+        "bin", n.alias("n"), F.coalesce(F.round(F.col("n") * F.col("observed_rate")), F.lit(0)).cast("long").alias("successes"),
+        F.col("mean_probability").alias("mean_predicted"), F.col("observed_rate").alias("success_rate"))
+
+
 def outcome_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole job: clean, split, tune the penalty, encode, fit, compare, validate.
 

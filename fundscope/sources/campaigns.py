@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from fundscope.functions.keys import normalise_category, normalise_country, success_flag
 from fundscope.functions.numeric import natural_log, round_half_even
 from fundscope.operators.latest import latest_rows
@@ -66,8 +65,11 @@ def normalised_projects(current: DataFrame) -> DataFrame:
     return current.withColumns(changes)
 
 
-def clean_projects(current: DataFrame) -> DataFrame:
-    """The clean twelve-column project table (plus ``project_id``, ``log_goal``)."""
+def clean_projects(current: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The clean twelve-column project table (plus ``project_id``, ``log_goal``).
+
+    ``carried`` names columns to keep as stored beside these.
+    """
     return current.select(
         "project_id",
         success_flag("binary_state").alias("binary_state"),
@@ -77,6 +79,7 @@ def clean_projects(current: DataFrame) -> DataFrame:
         "goal_USD", "blurb_length", "days_to_deadline", "backers_count",
         "staff_pick", "usd_pledged",
         round_half_even(natural_log("goal_USD")).alias("log_goal"),
+        *carried,
     )
 
 
@@ -93,7 +96,7 @@ def load_normalised(spark: SparkSession, data_dir: str, columns: Sequence[str] |
 CLEAN_SOURCE_COLUMNS = [c for c in PROJECT_COLUMNS if c not in ("blurb", "spotlight")]
 
 
-def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_projects(load_current(spark, data_dir, CLEAN_SOURCE_COLUMNS))
+def load_clean(spark: SparkSession, data_dir: str, carried: Sequence[str] = ()) -> DataFrame:
+    return clean_projects(load_current(spark, data_dir, [*CLEAN_SOURCE_COLUMNS, *carried]), carried)
 
 

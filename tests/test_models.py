@@ -75,10 +75,12 @@ def test_whole_job_fits_models_at_its_penalty(spark):
     assert (got["n"], got["accuracy"]) == tuple(linear.select("n", "accuracy").first())
 
 
-def test_tuned_forest_is_chosen_by_left_out_rows(spark):
-    rows = M.tuned_model_search(spark, data_dir("sf0.001"), replicates=2, trees=5).collect()
+@pytest.mark.parametrize("job,settings", [(lambda *a: M.tuned_model_search(*a, replicates=2, trees=5), [2, 5, 8]),
+                                          (lambda *a: M.net_resampled_size(*a, replicates=2), [1, 3, 5])], ids=["forest", "net"])
+def test_setting_is_chosen_by_left_out_rows(spark, job, settings):
+    rows = job(spark, data_dir("sf0.001")).collect()
     chosen = [r for r in rows if r["selected"]]
-    assert sorted(r["features_per_split"] for r in rows) == [2, 5, 8] and len(chosen) == 1
+    assert sorted(r[0] for r in rows) == settings and len(chosen) == 1
     assert chosen[0]["mean_oob_accuracy"] == max(r["mean_oob_accuracy"] for r in rows)
     assert [r["test_accuracy"] is not None for r in rows] == [r["selected"] for r in rows]
 
