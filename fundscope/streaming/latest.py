@@ -1,29 +1,30 @@
 """Structured Streaming jobs over arriving campaign rows.
 
-``run_latest_projects`` keeps the latest scrape per project with a streaming
-aggregation (state per project in the state store).  Each micro-batch writes
-the projects it touched to ``changes/batch=<id>`` (overwritten if the batch
-is replayed after a failure, so restarts never duplicate), and the current
-table is the latest row per project over that change log.
-
-``run_success_by_year`` keeps, per project, the row it is counted by
-(``applyInPandasWithState``).  A newer scrape retracts the old row's
-contribution and adds the new one; an older or repeated row changes nothing.
-Micro-batches write per-year deltas; the counts are their sums.
+A streaming aggregation keeps the latest scrape of each project in the state
+store.  Each micro-batch writes the projects it touched to
+``changes/batch=<id>``, overwritten if the batch is replayed after a failure,
+so restarts never count twice.  The current projects are the latest row per
+project over that change log, and the rates per year are counted from them.
+A late or repeated row changes nothing.
+
+A job's checkpoint and change log lie in one folder for each data folder: a
+stopped job continues where it stopped, and a later run reads new files only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fundscope.functions.keys import success_flag
 from fundscope.operators.latest import latest_rows
-from fundscope.sources.campaigns import PROJECT_COLUMNS
+from fundscope.operators.profile import rate_by
+from fundscope.session import table_path
+from fundscope.sources.campaigns import PROJECT_COLUMNS, read_campaigns
+
+YEAR_COLUMNS = ["project_id", "binary_state", "year", "scraped_at"]
 
 
 def campaign_stream(spark: SparkSession, source_dir: str, schema, files_per_trigger: int = 1) -> DataFrame:
@@ -32,11 +33,11 @@ def campaign_stream(spark: SparkSession, source_dir: str, schema, files_per_trig
             .parquet(source_dir))
 
 
-def run_latest_projects(stream: DataFrame, checkpoint_dir: str, output_dir: str) -> None:
+def run_latest_projects(stream: DataFrame, checkpoint_dir: str, output_dir: str,
+                        columns: Sequence[str] = PROJECT_COLUMNS) -> None:
     """Process all available input, keeping the latest scrape per project."""
-    payload = [c for c in PROJECT_COLUMNS if c not in ("project_id", "scraped_at")]
-    latest = stream.groupBy("project_id").agg(
-        F.max(F.struct("scraped_at", *payload)).alias("s"))
+    payload = [c for c in columns if c not in ("project_id", "scraped_at")]
+    latest = stream.groupBy("project_id").agg(F.max(F.struct("scraped_at", *payload)).alias("s"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.select("project_id", "s.*").write.mode("overwrite") \
@@ -47,50 +48,31 @@ def run_latest_projects(stream: DataFrame, checkpoint_dir: str, output_dir: str)
     query.awaitTermination()
 
 
-def read_latest_projects(spark: SparkSession, output_dir: str) -> DataFrame:
-    changes = spark.read.parquet(f"{output_dir}/changes")
-    return latest_rows(changes, "project_id", ["scraped_at"], PROJECT_COLUMNS)
-
+def read_latest_projects(spark: SparkSession, output_dir: str, columns: Sequence[str] = PROJECT_COLUMNS) -> DataFrame:
+    return latest_rows(spark.read.parquet(f"{output_dir}/changes"), "project_id", ["scraped_at"], columns)
 
-DELTA_SCHEMA = "year int, dn long, ds long"
-STATE_SCHEMA = "ts long, year int, success int"
 
-
-def _year_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.sort_values(["ts", "year", "success"]).iloc[-1]
-    out = []
-    if state.exists:
-        ts, year, success = state.get
-        if int(newest["ts"]) <= ts:
-            return
-        out.append((year, -1, -success))
-    out.append((int(newest["year"]), 1, int(newest["success"])))
-    state.update((int(newest["ts"]), int(newest["year"]), int(newest["success"])))
-    yield pd.DataFrame(out, columns=["year", "dn", "ds"]).astype({"year": "int32", "dn": "int64", "ds": "int64"})
+def read_success_by_year(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Projects and success rate per launch year over the change log."""
+    projects = read_latest_projects(spark, output_dir, YEAR_COLUMNS)
+    return rate_by(projects, ["year"], success_flag("binary_state")).drop("successes")
 
 
-def run_success_by_year(stream: DataFrame, checkpoint_dir: str, output_dir: str) -> None:
-    """Process all available input, maintaining success counts per launch year."""
-    keyed = stream.select(
-        "project_id", F.unix_micros(F.col("scraped_at").cast("timestamp")).alias("ts"),
-        F.col("year").cast("int").alias("year"),
-        success_flag("binary_state").cast("int").alias("success"))
-    deltas = keyed.groupBy("project_id").applyInPandasWithState(
-        _year_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def _follow_campaigns(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str]) -> str:
+    """Log what the campaign table has gained since the last run; returns the log's folder."""
+    state = table_path(spark, name, data_dir)
+    # A file stream reads a folder or a pattern; the table may also be a single file.
+    stream = campaign_stream(spark, f"{data_dir.rstrip('/')}/campaigns.{{parquet}}",
+                             read_campaigns(spark, data_dir).schema, files_per_trigger=1000)
+    run_latest_projects(stream, f"{state}/checkpoint", state, columns)
+    return state
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy("year").agg(F.sum("dn").alias("dn"), F.sum("ds").alias("ds")) \
-            .write.mode("overwrite").parquet(f"{output_dir}/deltas/batch={batch_id:012d}")
 
-    query = (deltas.writeStream.outputMode("append").foreachBatch(write_batch)
-             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    query.awaitTermination()
+def stream_current_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest scrape per project, kept up to date from newly arrived campaign files."""
+    return read_latest_projects(spark, _follow_campaigns(spark, data_dir, "stream_current_projects", PROJECT_COLUMNS))
 
 
-def read_success_by_year(spark: SparkSession, output_dir: str) -> DataFrame:
-    deltas = spark.read.parquet(f"{output_dir}/deltas")
-    totals = deltas.groupBy("year").agg(F.sum("dn").alias("n"), F.sum("ds").alias("successes"))
-    return totals.filter(F.col("n") > 0).select(
-        F.col("year").cast("int"), F.col("n").cast("long"),
-        (F.col("successes") / F.col("n")).cast("double").alias("success_rate"))
+def streaming_success_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success rate per launch year, kept up to date from newly arrived campaign files."""
+    return read_success_by_year(spark, _follow_campaigns(spark, data_dir, "streaming_success_by_year", YEAR_COLUMNS))

@@ -10,6 +10,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from fundscope.session import DEFAULT_CONF
+
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 TABLES = ["campaigns", "campaign_exports", "lexicon", "shifters"]
 
@@ -23,10 +25,8 @@ def spark():
     checkpoints = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = (SparkSession.builder.master("local[*]")
                .appName("fundscope-tests")
+               .config(map=DEFAULT_CONF)
                .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.sql.adaptive.enabled", "true")
                .config("spark.checkpoint.dir", checkpoints)
                .config("spark.driver.memory", "8g")
                .getOrCreate())

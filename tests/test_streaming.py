@@ -2,11 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import functions as F
-
-from fundscope.session import scratch_path
+from fundscope.plans import exploration
+from fundscope.session import scratch_path, table_path
 from fundscope.sources.campaigns import PROJECT_COLUMNS, current_projects
 from fundscope.streaming import latest
+from tests.conftest import data_dir
 
 SCHEMA = ("project_id long, binary_state string, year int, month int, day int, location_country string, "
           "category_name string, goal_USD double, blurb string, blurb_length int, backers_count long, "
@@ -56,8 +56,29 @@ def test_success_by_year_with_restart(spark):
     schema = spark.createDataFrame([], SCHEMA).schema
     for part in (BATCHES[:1], BATCHES[1:3], BATCHES[3:]):
         _write_batches(spark, f"{run}/landing", part)
-        latest.run_success_by_year(latest.campaign_stream(spark, f"{run}/landing", schema),
-                                   f"{run}/ck", f"{run}/out")
+        latest.run_latest_projects(latest.campaign_stream(spark, f"{run}/landing", schema),
+                                   f"{run}/ck", f"{run}/out", latest.YEAR_COLUMNS)
     got = {r["year"]: (r["n"], r["success_rate"]) for r in latest.read_success_by_year(spark, f"{run}/out").collect()}
     # Project 1 counts by its 2020-01-05 success, project 3 moved to 2018.
     assert got == {2015: (1, 1.0), 2016: (1, 1.0), 2018: (2, 1.0)}
+
+
+def test_jobs_follow_the_campaign_table(spark):
+    run = scratch_path(spark, "test-stream-table")
+    for part in (BATCHES[:2], BATCHES[2:]):
+        _write_batches(spark, f"{run}/campaigns.parquet", part)
+        got = sorted(map(tuple, latest.stream_current_projects(spark, run).collect()))
+    assert got == _expected_current(spark)
+    log = f"{table_path(spark, 'stream_current_projects', run)}/changes"
+    batches = spark.read.parquet(log).select("batch").distinct().count()
+    latest.stream_current_projects(spark, run)
+    assert batches == spark.read.parquet(log).select("batch").distinct().count() == 2
+
+
+def test_streamed_tables_equal_batch_jobs(spark):
+    folder = data_dir("sf0.001")
+    for streamed, batch in ((latest.stream_current_projects, exploration.current_projects),
+                            (latest.streaming_success_by_year, exploration.success_by_year)):
+        got, want = streamed(spark, folder), batch(spark, folder)
+        assert got.schema.simpleString() == want.schema.simpleString()
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
