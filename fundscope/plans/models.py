@@ -168,7 +168,7 @@ def k_accuracy(preds: DataFrame) -> DataFrame:
 
 
 def approx_knn_neighbors(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame:
-    """Approximate neighbours from each test project's own cell block only."""
+    """k near train projects of every test project, ties at the k-th distance cut."""
     p = prepare(spark, data_dir)
     return knn_model.home_cell_neighbors(p.split("train"), p.split("test"), EFFECTS, k)
 

@@ -272,6 +272,16 @@ def test_home_cell_neighbors_bounded_by_exact(spark):
             assert dist == pytest.approx(np.hypot(a - xt[int(tid), 0], b - xt[int(tid), 1]))
 
 
+def test_home_cell_neighbors_cross_cell_edges_in_eight_dimensions(spark):
+    # Made-up points in several cells; with eight features most points lie near an edge.
+    rng = np.random.default_rng(12)
+    x, q, names = rng.normal(size=(4000, 8)), rng.normal(size=(200, 8)), [f"f{i}" for i in range(8)]
+    tr, te = (spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points)], ["project_id", *names]) for points in (x, q))
+    got = {(r["test_id"], r["train_id"]) for r in knn.home_cell_neighbors(tr, te, names, 7, block_size=150).collect()}
+    nearest = np.argsort(knn._distances(q, x), axis=1)[:, :7]
+    assert got == {(i, int(j)) for i, row in enumerate(nearest) for j in row}
+
+
 def test_home_cell_neighbors_sparse_cells_use_exact_search(spark):
     # Made-up points along the diagonal: the quantile cells off the diagonal
     # hold no train points, and the test points placed there must still get
