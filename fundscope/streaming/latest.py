@@ -9,6 +9,8 @@ A late or repeated row changes nothing.
 
 A job's checkpoint and change log lie in one folder for each data folder: a
 stopped job continues where it stopped, and a later run reads new files only.
+A table that is a single file grows by being rewritten, and a file stream never
+reads a path twice; each version of such a file has a folder of its own.
 """
 
 from __future__ import annotations
@@ -58,11 +60,19 @@ def read_success_by_year(spark: SparkSession, output_dir: str) -> DataFrame:
     return rate_by(projects, ["year"], success_flag("binary_state")).drop("successes")
 
 
+def _file_version(spark: SparkSession, path: str) -> tuple[int, ...]:
+    """Size and modification time of the file at ``path``; empty if it is a folder."""
+    files = spark.read.format("binaryFile").load(path)
+    whole = files.where(F.substring_index("path", "/", -1) == path.rsplit("/", 1)[-1])
+    return tuple(n for r in whole.select("length", F.unix_micros("modificationTime")).collect() for n in r)
+
+
 def _follow_campaigns(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str]) -> str:
     """Log what the campaign table has gained since the last run; returns the log's folder."""
-    state = table_path(spark, name, data_dir)
+    folder = data_dir.rstrip("/")
+    state = table_path(spark, name, data_dir, *_file_version(spark, f"{folder}/campaigns.parquet"))
     # A file stream reads a folder or a pattern; the table may also be a single file.
-    stream = campaign_stream(spark, f"{data_dir.rstrip('/')}/campaigns.{{parquet}}",
+    stream = campaign_stream(spark, f"{folder}/campaigns.{{parquet}}",
                              read_campaigns(spark, data_dir).schema, files_per_trigger=1000)
     run_latest_projects(stream, f"{state}/checkpoint", state, columns)
     return state

@@ -75,6 +75,16 @@ def test_jobs_follow_the_campaign_table(spark):
     assert batches == spark.read.parquet(log).select("batch").distinct().count() == 2
 
 
+def test_rewritten_single_file_is_read_again(spark, tmp_path):
+    for n in (1, 2, len(BATCHES)):
+        rows = spark.createDataFrame([r for b in BATCHES[:n] for r in b], SCHEMA)
+        rows.toPandas().to_parquet(tmp_path / "campaigns.parquet", coerce_timestamps="us")
+        for streamed, batch in ((latest.stream_current_projects, exploration.current_projects),
+                                (latest.streaming_success_by_year, exploration.success_by_year)):
+            got, want = streamed(spark, str(tmp_path)).collect(), batch(spark, str(tmp_path)).collect()
+            assert sorted(map(str, got)) == sorted(map(str, want))
+
+
 def test_streamed_tables_equal_batch_jobs(spark):
     folder = data_dir("sf0.001")
     for streamed, batch in ((latest.stream_current_projects, exploration.current_projects),
