@@ -6,13 +6,18 @@ with its own neighbours, is the document's score.
 
 Words are hashed to codes of three digits, which the network predicts one after
 another, each given those before: probabilities over all codes add up to one at
-the cost of three short rows.  Every partition trains a copy from the same start
-on all of its text, and the copies are averaged by their word counts.
+the cost of three short rows.  The number of codes grows with the number of
+different words.  Which of a code's words stands at a place is predicted by how
+often the corpus has each of them, counted exactly.  Every task trains a copy from
+the same start on all of its text, and the copies are averaged by their word counts.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Iterator
+from itertools import count, repeat
 from zlib import crc32
 
 import numpy as np
@@ -23,53 +28,75 @@ from pyspark.sql import functions as F
 from fundscope.llm.common import saved, table, whole_text
 from fundscope.llm.pieces import slices
 
+# Values of a digit, at least, and the codes that three such digits make.
 DIGIT = 16
 CODES = DIGIT ** 3
 # Words seen on each side, width of the hidden layer, words in one training step.
-WINDOW, HIDDEN, STEP_WORDS, RATE = 1, 8, 4096, 0.05
+WINDOW, HIDDEN, STEP_WORDS, RATE = 2, 16, 4096, 0.05
+# Words whose counts every task holds; those of rarer words are joined.
+COMMON = 200_000
+# Different words that one task counts before it hands them on.
+MOST_WORDS = 500_000
 
 
-def codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Word codes of the texts, closed in by CODES as an edge mark, and where words are."""
-    edge = [CODES] * WINDOW
+def digit_for(words: int) -> int:
+    """Values of a digit for so many different words: codes grow with their power 2/3."""
+    return max(DIGIT, math.ceil(words ** (2 / 9)))
+
+
+def codes(texts: list[str], digit: int = DIGIT) -> tuple[np.ndarray, np.ndarray]:
+    """Word codes of the texts, closed in by the number of codes as an edge mark, and where words are."""
+    most = digit ** 3
+    edge = [most] * WINDOW
     parts = [np.array(edge)]
     for t in texts:
         words = t.encode().split()
-        parts += [np.fromiter(map(crc32, words), np.int64, len(words)) % CODES, edge]
+        parts += [np.fromiter(map(crc32, words), np.int64, len(words)) % most, edge]
     line = np.concatenate(parts).astype(np.int64)
-    return line, np.flatnonzero(line < CODES)
+    return line, np.flatnonzero(line < most)
+
+
+def _shapes(digit: int) -> dict[str, tuple[int, ...]]:
+    return {"near": (2 * WINDOW, digit ** 3 + 1, HIDDEN), "first": (digit, HIDDEN), "second": (digit ** 2, HIDDEN),
+            "out": (3, HIDDEN, digit), "bias": (3, digit)}
+
+
+def _tables(flat: np.ndarray, digit: int) -> dict[str, np.ndarray]:
+    """Views of the network's tables in one flat array."""
+    tables, at = {}, 0
+    for name, shape in _shapes(digit).items():
+        tables[name] = flat[at:at + math.prod(shape)].reshape(shape)
+        at += math.prod(shape)
+    return tables
 
 
 class WindowNetwork:
     """Sum of the neighbours' vectors, one hidden layer, three digits out."""
 
-    def __init__(self, weights: np.ndarray | None = None):
-        shapes = {"near": (2 * WINDOW, CODES + 1, HIDDEN), "first": (DIGIT, HIDDEN), "second": (DIGIT ** 2, HIDDEN),
-                  "out": (3, HIDDEN, DIGIT), "bias": (3, DIGIT)}
+    def __init__(self, weights: np.ndarray | None = None, digit: int = DIGIT):
         if weights is None:
             rng = np.random.default_rng(0)
-            weights = np.concatenate([rng.normal(0, 0.0 if k == "bias" else 0.1, int(np.prod(s))) for k, s in shapes.items()])
-        self.weights, at = weights.astype(np.float32), 0
-        for name, shape in shapes.items():
-            size = int(np.prod(shape))
-            setattr(self, name, self.weights[at:at + size].reshape(shape))
-            at += size
+            weights = np.concatenate([rng.normal(0, 0.0 if k == "bias" else 0.1, math.prod(s)) for k, s in _shapes(digit).items()])
+        self.weights = weights.astype(np.float32)
+        self.digit = next(d for d in count(1) if sum(map(math.prod, _shapes(d).values())) >= len(weights))
+        for name, values in _tables(self.weights, self.digit).items():
+            setattr(self, name, values)
         self.offsets = [k for k in range(-WINDOW, WINDOW + 1) if k]
 
     def _predict(self, line: np.ndarray, at: np.ndarray):
         """Hidden layer, the words' digits, the layer that predicts each, and its outputs:
         scores, their exponentials and the sums of these."""
-        hidden = np.tanh(sum(self.near[i][line[at + k]] for i, k in enumerate(self.offsets)))
+        hidden = np.tanh(sum(self.near[i][line.take(at + k, mode="wrap")] for i, k in enumerate(self.offsets)))
         word = line[at]
-        digits = (word // DIGIT ** 2, word // DIGIT % DIGIT, word % DIGIT)
-        layers = (hidden, hidden + self.first[digits[0]], hidden + self.second[word // DIGIT])
+        digits = (word // self.digit ** 2, word // self.digit % self.digit, word % self.digit)
+        layers = (hidden, hidden + self.first[digits[0]], hidden + self.second[word // self.digit])
         outputs = []
         for layer, out, bias in zip(layers, self.out, self.bias):
             x = layer @ out
             x += bias
             x -= x.max(1, keepdims=True)
             powers = np.exp(x)
-            outputs.append((x, powers, powers @ np.ones(DIGIT, np.float32)))
+            outputs.append((x, powers, powers @ np.ones(self.digit, np.float32)))
         return hidden, digits, layers, outputs
 
     def log_likelihood(self, line: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -81,77 +108,143 @@ class WindowNetwork:
     def train(self, line: np.ndarray, at: np.ndarray, squares: np.ndarray) -> None:
         """One step of Adagrad; ``squares`` holds the summed squares of past gradients."""
         hidden, digits, layers, outputs = self._predict(line, at)
-        slope = WindowNetwork(np.zeros_like(self.weights))
-        rows, back, through = np.arange(len(at)), 0, []
+        past = _tables(squares, self.digit)
+        rows, back, through, slopes = np.arange(len(at)), 0, [], []
         for i, (layer, (_, error, total), digit) in enumerate(zip(layers, outputs, digits)):
             error /= total[:, None]
             error[rows, digit] -= 1
-            slope.out[i], slope.bias[i] = layer.T @ error, error.sum(0)
+            slopes += [(self.out[i], past["out"][i], layer.T @ error), (self.bias[i], past["bias"][i], error.sum(0))]
             through.append(error @ self.out[i].T)
             back = back + through[-1]
-        _gather(slope.first, digits[0], through[1])
-        _gather(slope.second, line[at] // DIGIT, through[2])
         back = back * (1 - hidden ** 2)
+        for values, seen, slope in slopes:
+            seen += slope ** 2
+            values -= RATE * slope / (np.sqrt(seen) + 1e-6)
+        _move(self.first, past["first"], digits[0], through[1])
+        _move(self.second, past["second"], line[at] // self.digit, through[2])
         for i, k in enumerate(self.offsets):
-            _gather(slope.near[i], line[at + k], back)
-        squares += slope.weights ** 2
-        self.weights -= RATE * slope.weights / (np.sqrt(squares) + 1e-6)
+            _move(self.near[i], past["near"][i], line.take(at + k, mode="wrap"), back)
+
 
+def _move(table: np.ndarray, squares: np.ndarray, at: np.ndarray, slopes: np.ndarray) -> None:
+    """Step the rows that ``at`` names by the sums of their slopes; others stay untouched."""
+    rows, place = np.unique(at, return_inverse=True)
+    slope = np.stack([np.bincount(place, slopes[:, d], len(rows)) for d in range(slopes.shape[1])], 1).astype(np.float32)
+    seen = squares[rows] + slope ** 2
+    squares[rows] = seen
+    table[rows] -= RATE * slope / (np.sqrt(seen) + 1e-6)
 
-def _gather(rows: np.ndarray, at: np.ndarray, values: np.ndarray) -> None:
-    """Sum ``values`` into the rows that ``at`` names."""
-    for d in range(rows.shape[1]):
-        rows[:, d] = np.bincount(at, values[:, d], len(rows))
 
+def word_counts(docs: DataFrame) -> DataFrame:
+    """Every different word of ``docs`` and how often it occurs: word, n."""
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[bytes] = Counter()
 
-def trained(docs: DataFrame) -> np.ndarray:
+        def rows() -> pa.RecordBatch:
+            return pa.record_batch([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
+        for batch in batches:
+            for _, texts in slices(batch, "text"):
+                for t in texts:
+                    seen.update(t.encode().split())
+                if len(seen) > MOST_WORDS:
+                    yield rows()
+                    seen.clear()
+        yield rows()
+    found = docs.select("text").mapInArrow(tally, "word binary, n long")
+    return saved(found.groupBy("word").agg(F.sum("n").alias("n")), "words")
+
+
+def trained(docs: DataFrame, digit: int = DIGIT) -> np.ndarray:
     """Weights of a network that has seen every word of ``docs`` once.
 
-    Copies are added up in a tree of tasks; the driver receives one sum.  Without
-    any word the weights are those at the start.
+    There are at most four copies for each core, so that their size on disk does not
+    grow with the text.  They are added up in a tree of tasks.  Without any word the
+    weights are those at the start.
     """
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, words = WindowNetwork(), 0
+        network, words = WindowNetwork(digit=digit), 0
         squares = np.zeros_like(network.weights)
         for batch in batches:
             for _, texts in slices(batch, "text"):
-                line, at = codes(texts)
+                line, at = codes(texts, digit)
                 for i in range(0, len(at), STEP_WORDS):
                     network.train(line, at[i:i + STEP_WORDS], squares)
                 words += len(at)
         if words:
             yield pa.record_batch([pa.array([words]), pa.array([network.weights.tobytes()])], ["words", "weights"])
-    copies = saved(docs.select(whole_text().alias("text")).mapInArrow(train, "words long, weights binary"), "networks")
+    parts = docs.select(whole_text().alias("text")).coalesce(4 * docs.sparkSession.sparkContext.defaultParallelism)
+    copies = saved(parts.mapInArrow(train, "words long, weights binary"), "networks")
 
     def add(a, b):
         return (a[0] + b[0], a[1] + b[1])
-    weighted = copies.rdd.map(lambda r: (r["words"], np.frombuffer(r["weights"], np.float32).astype(np.float64) * r["words"]))
+    weighted = copies.rdd.map(lambda r: (r["words"], np.frombuffer(r["weights"], np.float32) * np.float32(r["words"])))
     words, total = weighted.treeAggregate((0, 0.0), add, add)
-    return (total / words).astype(np.float32) if words else WindowNetwork().weights
+    return (total / words).astype(np.float32) if words else WindowNetwork(digit=digit).weights
 
 
-def scored(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+def _common(words: DataFrame) -> dict[bytes, float]:
+    """Logarithms of the counts of the most frequent words, at most COMMON."""
+    held, least = 0, None
+    for r in words.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).toLocalIterator():
+        held += r["words"]
+        if held > COMMON:
+            break
+        least = r["n"]
+    return {} if least is None else {bytes(r["word"]): math.log(r["n"]) for r in words.where(F.col("n") >= least).collect()}
+
+
+def scored(docs: DataFrame, weights: np.ndarray, words: DataFrame | None = None) -> DataFrame:
     """doc_id, n_words and log_likelihood of every whole text.
 
-    Texts without words, null ones included, have 0 words and a score of 0.
+    ``words`` has the counts that tell the words of a code apart; a word that it lacks
+    counts as met once.  Without it the score is that of the codes alone.  Texts
+    without words, null ones included, have 0 words and a score of 0.
     """
+    digit = WindowNetwork(weights).digit
+    common, totals = {}, np.zeros(digit ** 3)
+    if words is not None:
+        common = _common(words)
+        for r in words.groupBy((F.crc32("word") % digit ** 3).alias("code")).agg(F.sum("n").alias("n")).collect():
+            totals[r["code"]] = math.log(r["n"])
+    by_word = words is not None
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = WindowNetwork(weights)
         for batch in batches:
             for part, texts in slices(batch, "text"):
-                line, at = codes(texts)
-                log = [network.log_likelihood(line, at[i:i + STEP_WORDS]) for i in range(0, len(at), STEP_WORDS)]
+                line, at = codes(texts, digit)
+                log = np.concatenate([*(network.log_likelihood(line, at[i:i + STEP_WORDS]) for i in range(0, len(at), STEP_WORDS)), np.zeros(0)])
                 # Each text ends at an edge mark; count the marks before a word to name its text.
-                text = np.cumsum(line == CODES)[at] // WINDOW - 1
-                sums = np.bincount(text, np.concatenate([*log, np.zeros(0)]), len(texts))
-                yield pa.record_batch([part.column("doc_id"), pa.array(np.bincount(text, minlength=len(texts))), pa.array(sums)],
-                                      ["doc_id", "n_words", "log_likelihood"])
+                text = np.cumsum(line == digit ** 3)[at] // WINDOW - 1
+                rare, starts = [], np.zeros(len(texts) + 1, np.int32)
+                if by_word:
+                    found = [w for t in texts for w in t.encode().split()]
+                    share = np.fromiter(map(common.get, found, repeat(-1.0)), np.float64, len(found))
+                    unknown = np.flatnonzero(share < 0)
+                    share[unknown] = 0
+                    log += share - totals[line[at]]
+                    rare = [found[i] for i in unknown]
+                    starts[1:] = np.cumsum(np.bincount(text[unknown], minlength=len(texts)))
+                yield pa.record_batch([part.column("doc_id"), pa.array(np.bincount(text, minlength=len(texts))),
+                                       pa.array(np.bincount(text, log, len(texts))),
+                                       pa.ListArray.from_arrays(pa.array(starts), pa.array(rare, pa.binary()))],
+                                      ["doc_id", "n_words", "log_likelihood", "rare"])
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, n_words long, log_likelihood double")
+    rows = docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, n_words long, log_likelihood double, rare array<binary>")
+    if words is None:
+        return rows.drop("rare")
+    rows = saved(rows.withColumn("_row", F.monotonically_increasing_id()), "scores")
+    # A word met once adds log 1, which is nothing.
+    rest = (rows.select("_row", F.explode("rare").alias("word")).join(words.where("n > 1"), "word")
+            .groupBy("_row").agg(F.sum(F.ln("n")).alias("_rest")))
+    return rows.join(rest, "_row", "left").select(
+        "doc_id", "n_words", (F.col("log_likelihood") + F.coalesce("_rest", F.lit(0.0))).alias("log_likelihood"))
 
 
 def document_likelihood(spark, data_dir: str) -> DataFrame:
     """Pseudo-likelihood of every document under a network trained on them all:
     doc_id, n_words, log_likelihood and its mean for a word."""
     docs = table(spark, data_dir, "documents")
-    return scored(docs, trained(docs)).withColumn("per_word", F.try_divide("log_likelihood", "n_words"))
+    words = word_counts(docs)
+    weights = trained(docs, digit_for(words.count()))
+    return scored(docs, weights, words).withColumn("per_word", F.try_divide("log_likelihood", "n_words"))

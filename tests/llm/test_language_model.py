@@ -1,11 +1,14 @@
 """Pseudo-likelihood: proper probabilities, and a preference for texts in order."""
 
+import math
 import random
+from zlib import crc32
 
 import numpy as np
+import pytest
 
 from fundscope.llm import language_model as lm
-from tests.llm.rows import documents, empty_documents, odd_documents
+from tests.llm.rows import documents, empty_documents, odd_documents, save_tables
 
 
 def test_probabilities_of_a_place_add_up_to_one():
@@ -63,3 +66,21 @@ def test_odd_rows_have_sums_of_their_own_words(spark):
 def test_no_texts(spark):
     weights = lm.trained(empty_documents(spark))
     assert np.isfinite(weights).all() and lm.scored(empty_documents(spark), weights).count() == 0
+
+
+@pytest.mark.parametrize("common", [0, 2, lm.COMMON])
+def test_words_of_one_code_score_by_their_counts(spark, tmp_path, monkeypatch, common):
+    monkeypatch.setattr(lm, "COMMON", common)
+    often = "word"
+    seldom = next(w for w in map("w{}".format, range(10**6)) if crc32(w.encode()) % lm.CODES == crc32(often.encode()) % lm.CODES)
+    texts = [f"a {often} b"] * 30 + [f"a {seldom} b"] * 2 + [None]
+    folder = save_tables(tmp_path, documents=documents(spark, [(i, t, "a") for i, t in enumerate(texts)]))
+    score = {r["doc_id"]: r["log_likelihood"] for r in lm.document_likelihood(spark, folder).collect()}
+    assert len(score) == 33 and score[32] == 0
+    assert abs(score[0] - score[31] - math.log(30 / 2)) < 1e-4
+
+
+def test_codes_grow_with_the_words():
+    sizes = [lm.digit_for(n) for n in (0, 10**3, 10**6, 10**8)]
+    assert sizes[0] == sizes[1] == lm.DIGIT < sizes[2] < sizes[3]
+    assert lm.WindowNetwork(lm.WindowNetwork(digit=sizes[2]).weights).digit == sizes[2]
