@@ -23,7 +23,7 @@ def refresh(url: str) -> str:
 def test_longest_rule_wins(spark):
     cases = [
         ("http://a.org/x", "a.org", "/x", "org/", "allow"), ("https://Example.ORG/es/1?q", "example.org", "/es/1", "example.org/es/", "block"),
-        ("http://www.example.org/en/12#f", "www.example.org", "/en/12", "example.org/en/1", "allow"),
+        ("http://www.example.org/en/12#f", "www.example.org", "/en/12", "example.org/en/1", "block"),
         ("http://example.org/en/2", "example.org", "/en/2", "org/", "allow"), ("http://a.com/fr/", "a.com", "/fr/", "com/fr/", "allow"),
         ("http://a.com/de/x", "a.com", "/de/x", "com/de/", "block"), ("http://a.com/DE/x", "a.com", "/DE/x", None, "allow"),
         ("http://notexample.org/es/", "notexample.org", "/es/", "org/", "allow"), ("http://a.org", "a.org", "", None, "allow"),
