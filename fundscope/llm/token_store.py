@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import uuid
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -66,20 +68,55 @@ class _Keys:
         return hit, self.rows[slots[hit]]
 
 
-_ENCODERS: dict[str, PieceEncoder] = {}
+# Units that a byte-level tokeniser always cuts out of a text of Latin letters and ASCII
+# marks other than the apostrophe; where they make up a piece, the library's model takes
+# them without its splitter.
+LATIN, MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-&(-/:-@\[-`{-~"
+UNITS = re.compile(rf" ?[{LATIN}]+| ?[{MARKS}]+|\n(?=[{LATIN}])")
 
 
-def _encoder(path: str, definition) -> PieceEncoder:
-    if path not in _ENCODERS:
+def byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: visible characters
+    of Latin-1 stand for themselves, the other bytes for the letters from 256 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = sorted(set(range(256)) - set(visible))
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+def piece_ids(tokenizer: Tokenizer, kind: str) -> Callable[[list[str]], list[bytes]]:
+    """A function that encodes texts to packed ids of array type ``kind``."""
+    letters, model = byte_letters(), tokenizer.model
+
+    @lru_cache(1 << 16)
+    def unit(text: str) -> bytes:
+        return array(kind, [t.id for t in model.tokenize(text.encode().decode("latin-1").translate(letters))]).tobytes()
+
+    def encode(pieces: list[str]) -> list[bytes]:
+        out, other = [], []
+        for i, piece in enumerate(pieces):
+            units = UNITS.findall(piece)
+            if len("".join(units)) == len(piece):
+                out.append(b"".join(map(unit, units)))
+            else:
+                out.append(b"")
+                other.append(i)
+        found = tokenizer.encode_batch_fast([pieces[i] for i in other], add_special_tokens=False)
+        for i, x in zip(other, found):
+            out[i] = array(kind, x.ids).tobytes()
+        return out
+    return encode
+
+
+_ENCODERS: dict[tuple[str, int], PieceEncoder] = {}
+
+
+def _encoder(path: str, definition, width: int) -> PieceEncoder:
+    if (path, width) not in _ENCODERS:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-
-        def encode(pieces: list[str]) -> list[bytes]:
-            found = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-            return [array("i", x.ids).tobytes() for x in found]
-        _ENCODERS[path] = PieceEncoder(encode)
-    return _ENCODERS[path]
+        _ENCODERS[path, width] = PieceEncoder(piece_ids(tokenizer, "H" if width == 2 else "I"))
+    return _ENCODERS[path, width]
 
 
 def written(docs: DataFrame, folder: str, path: str | None = None, end_id: int = 0) -> DataFrame:
@@ -92,11 +129,12 @@ def written(docs: DataFrame, folder: str, path: str | None = None, end_id: int =
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as f:
         text = f.read()
-    width = "<u2" if max(end_id, Tokenizer.from_str(text).get_vocab_size() - 1) < 1 << 16 else "<u4"
+    width = 2 if max(end_id, Tokenizer.from_str(text).get_vocab_size() - 1) < 1 << 16 else 4
+    end = end_id.to_bytes(width, "little")
     definition = docs.sparkSession.sparkContext.broadcast(text)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, doc_ids, counts = _encoder(path, definition), [], []
+        encoder, doc_ids, counts = _encoder(path, definition, width), [], []
         store, at = opened(folder)
         store.create_dir(at, recursive=True)
         shard = TaskContext.get().partitionId()
@@ -105,15 +143,15 @@ def written(docs: DataFrame, folder: str, path: str | None = None, end_id: int =
             for batch in batches:
                 for part, texts in slices(batch, "text"):
                     doc_ids += part.column("doc_id").to_pylist()
-                    ids = [np.append(np.frombuffer(x, "<i4"), end_id).astype(width) for x in encoder.ids(texts)]
-                    counts += map(len, ids)
-                    out.write(np.concatenate(ids).tobytes())
+                    ids = encoder.ids(texts)
+                    counts += [len(x) // width + 1 for x in ids]
+                    out.write(end.join(ids) + end)
         if doc_ids:
             ids, sizes = np.array([NO_ID if x is None else x for x in doc_ids], np.int64), np.array(counts, np.int64)
             with store.open_output_stream(f"{at}/{name}.keys") as out:
                 out.write(_key_file(ids, sizes))
             yield pa.record_batch([pa.array([x]) for x in (shard, name, int(ids[0]), int(ids[-1]), len(ids), int(sizes.sum()),
-                                                                int(width[-1]))], schema=schema)
+                                                                width)], schema=schema)
     schema = pa.schema([("shard", pa.int32()), ("name", pa.string()), *((c, pa.int64()) for c in ("first", "last", "documents", "tokens")),
                         ("width", pa.int32())])
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
