@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from itertools import count, repeat
+from itertools import chain, count, repeat
 from zlib import crc32
 
 import numpy as np
@@ -33,6 +33,8 @@ DIGIT = 16
 CODES = DIGIT ** 3
 # Words seen on each side, width of the hidden layer, words in one training step.
 WINDOW, HIDDEN, STEP_WORDS, RATE = 2, 16, 4096, 0.05
+# Words that one copy of the network learns from before it is handed on.
+COPY_WORDS = 20_000_000
 # Words whose counts every task holds; those of rarer words are joined.
 COMMON = 200_000
 # Different words that one task counts before it hands them on.
@@ -46,14 +48,17 @@ def digit_for(words: int) -> int:
 
 def codes(texts: list[str], digit: int = DIGIT) -> tuple[np.ndarray, np.ndarray]:
     """Word codes of the texts, closed in by the number of codes as an edge mark, and where words are."""
-    most = digit ** 3
-    edge = [most] * WINDOW
-    parts = [np.array(edge)]
-    for t in texts:
-        words = t.encode().split()
-        parts += [np.fromiter(map(crc32, words), np.int64, len(words)) % most, edge]
-    line = np.concatenate(parts).astype(np.int64)
-    return line, np.flatnonzero(line < most)
+    return _coded([t.encode().split() for t in texts], digit)
+
+
+def _coded(texts: list[list[bytes]], digit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same from texts that are split into words."""
+    most, sizes = digit ** 3, np.fromiter(map(len, texts), np.int64, len(texts))
+    # WINDOW marks stand before the first text and after each.
+    at = np.arange(sizes.sum()) + WINDOW * (1 + np.repeat(np.arange(len(texts)), sizes))
+    line = np.full(sizes.sum() + WINDOW * (1 + len(texts)), most)
+    line[at] = np.fromiter(map(crc32, chain.from_iterable(texts)), np.int64, len(at)) % most
+    return line, at
 
 
 def _shapes(digit: int) -> dict[str, tuple[int, ...]]:
@@ -86,15 +91,15 @@ class WindowNetwork:
     def _predict(self, line: np.ndarray, at: np.ndarray):
         """Hidden layer, the words' digits, the layer that predicts each, and its outputs:
         scores, their exponentials and the sums of these."""
-        hidden = np.tanh(sum(self.near[i][line.take(at + k, mode="wrap")] for i, k in enumerate(self.offsets)))
+        hidden = np.tanh(sum(self.near[i].take(line.take(at + k, mode="wrap"), 0) for i, k in enumerate(self.offsets)))
         word = line[at]
         digits = (word // self.digit ** 2, word // self.digit % self.digit, word % self.digit)
-        layers = (hidden, hidden + self.first[digits[0]], hidden + self.second[word // self.digit])
+        layers = (hidden, hidden + self.first.take(digits[0], 0), hidden + self.second.take(word // self.digit, 0))
         outputs = []
         for layer, out, bias in zip(layers, self.out, self.bias):
             x = layer @ out
             x += bias
-            x -= x.max(1, keepdims=True)
+            x -= np.ascontiguousarray(x.T).max(0)[:, None]  # faster than along short rows
             powers = np.exp(x)
             outputs.append((x, powers, powers @ np.ones(self.digit, np.float32)))
         return hidden, digits, layers, outputs
@@ -120,19 +125,31 @@ class WindowNetwork:
         for values, seen, slope in slopes:
             seen += slope ** 2
             values -= RATE * slope / (np.sqrt(seen) + 1e-6)
-        _move(self.first, past["first"], digits[0], through[1])
-        _move(self.second, past["second"], line[at] // self.digit, through[2])
-        for i, k in enumerate(self.offsets):
-            _move(self.near[i], past["near"][i], line.take(at + k, mode="wrap"), back)
+        _move(self.first[None], past["first"][None], digits[0], [slice(None)], through[1])
+        _move(self.second[None], past["second"][None], line[at] // self.digit, [slice(None)], through[2])
+        # The words around all places are sorted once; each neighbour place takes its own share of them.
+        first = at[0] - WINDOW
+        around = line[first:at[-1] + WINDOW + 1]
+        _move(self.near, past["near"], around, [at - first + k for k in self.offsets], back)
+
 
+def _move(tables: np.ndarray, squares: np.ndarray, at: np.ndarray, parts: list, slopes: np.ndarray) -> None:
+    """Step the rows that ``at`` names by the sums of their slopes; others stay untouched.
 
-def _move(table: np.ndarray, squares: np.ndarray, at: np.ndarray, slopes: np.ndarray) -> None:
-    """Step the rows that ``at`` names by the sums of their slopes; others stay untouched."""
+    The i-th of the tables takes the slopes for the rows at[parts[i]].
+    """
     rows, place = np.unique(at, return_inverse=True)
-    slope = np.stack([np.bincount(place, slopes[:, d], len(rows)) for d in range(slopes.shape[1])], 1).astype(np.float32)
-    seen = squares[rows] + slope ** 2
+    width = slopes.shape[1]
+    cells = place[:, None] * width + np.arange(width)
+    flat = slopes.astype(np.float64).ravel()
+    slope = np.concatenate([np.bincount(cells[p].ravel() if isinstance(p, slice) else cells.take(p, 0).ravel(), flat, len(rows) * width)
+                            for p in parts]).astype(np.float32).reshape(-1, width)
+    # The tables lie one after another.
+    rows = (np.arange(len(parts))[:, None] * tables.shape[1] + rows).ravel()
+    tables, squares = tables.reshape(-1, width), squares.reshape(-1, width)
+    seen = squares.take(rows, 0) + slope ** 2
     squares[rows] = seen
-    table[rows] -= RATE * slope / (np.sqrt(seen) + 1e-6)
+    tables[rows] = tables.take(rows, 0) - RATE * slope / (np.sqrt(seen) + 1e-6)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -157,14 +174,18 @@ def word_counts(docs: DataFrame) -> DataFrame:
 def trained(docs: DataFrame, digit: int = DIGIT) -> np.ndarray:
     """Weights of a network that has seen every word of ``docs`` once.
 
-    There are at most four copies for each core, so that their size on disk does not
-    grow with the text.  They are added up in a tree of tasks.  Without any word the
-    weights are those at the start.
+    Every stretch of input trains its own copy on at most COPY_WORDS words and one slice
+    more, whatever the number of cores.  The copies are added up in a tree of tasks.
+    Without any word the weights are those at the start.
     """
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, words = WindowNetwork(digit=digit), 0
         squares = np.zeros_like(network.weights)
         for batch in batches:
+            if words >= COPY_WORDS:
+                yield pa.record_batch([pa.array([words]), pa.array([network.weights.tobytes()])], ["words", "weights"])
+                network, words = WindowNetwork(digit=digit), 0
+                squares[:] = 0
             for _, texts in slices(batch, "text"):
                 line, at = codes(texts, digit)
                 for i in range(0, len(at), STEP_WORDS):
@@ -172,8 +193,7 @@ def trained(docs: DataFrame, digit: int = DIGIT) -> np.ndarray:
                 words += len(at)
         if words:
             yield pa.record_batch([pa.array([words]), pa.array([network.weights.tobytes()])], ["words", "weights"])
-    parts = docs.select(whole_text().alias("text")).coalesce(4 * docs.sparkSession.sparkContext.defaultParallelism)
-    copies = saved(parts.mapInArrow(train, "words long, weights binary"), "networks")
+    copies = saved(docs.select(whole_text().alias("text")).mapInArrow(train, "words long, weights binary"), "networks")
 
     def add(a, b):
         return (a[0] + b[0], a[1] + b[1])
@@ -212,13 +232,14 @@ def scored(docs: DataFrame, weights: np.ndarray, words: DataFrame | None = None)
         network = WindowNetwork(weights)
         for batch in batches:
             for part, texts in slices(batch, "text"):
-                line, at = codes(texts, digit)
+                parts = [t.encode().split() for t in texts]
+                line, at = _coded(parts, digit)
                 log = np.concatenate([*(network.log_likelihood(line, at[i:i + STEP_WORDS]) for i in range(0, len(at), STEP_WORDS)), np.zeros(0)])
                 # Each text ends at an edge mark; count the marks before a word to name its text.
                 text = np.cumsum(line == digit ** 3)[at] // WINDOW - 1
                 rare, starts = [], np.zeros(len(texts) + 1, np.int32)
                 if by_word:
-                    found = [w for t in texts for w in t.encode().split()]
+                    found = list(chain.from_iterable(parts))
                     share = np.fromiter(map(common.get, found, repeat(-1.0)), np.float64, len(found))
                     unknown = np.flatnonzero(share < 0)
                     share[unknown] = 0
