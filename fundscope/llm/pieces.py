@@ -9,11 +9,12 @@ afterwards.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # White space as Unicode defines it.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -49,8 +50,8 @@ class Recent:
     def __init__(self):
         self.known, self.older = {}, {}
 
-    def missing(self, keys: set[str]) -> list[str]:
-        """Those of ``keys`` without a value; the others are in ``known``."""
+    def missing(self, keys: Collection[str]) -> list[str]:
+        """Those of the different ``keys`` without a value; the others are in ``known``."""
         if len(self.known) > MOST_PIECES:
             self.known, self.older = {}, self.known
         new = list(filterfalse(self.known.__contains__, keys))
@@ -60,23 +61,42 @@ class Recent:
 
 class PieceEncoder:
     """Token ids of whole texts from ``encode``, which takes different pieces and
-    gives the ids of each as bytes of little-endian 32-bit integers."""
+    gives the ids of each as bytes of little-endian integers of type ``kind``."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self.encode, self.first, self.after = encode, Recent(), Recent()
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], kind: str = "<i4"):
+        self.encode, self.kind, self.first, self.after = encode, np.dtype(kind), Recent(), Recent()
 
     def ids(self, texts: list[str]) -> list[bytes]:
-        parts = [cut(t) for t in texts]
-        firsts = self.first.missing({p[0] for p in parts})
-        words: set[str] = set()
-        for p in parts:
-            words.update(p[1:])
-        afters = self.after.missing(words)
-        found = self.encode(firsts + [" " + w for w in afters])
-        self.first.known.update(zip(firsts, found))
-        self.after.known.update(zip(afters, found[len(firsts):]))
-        first, after = self.first.known, self.after.known.__getitem__
-        return [first[p[0]] + b"".join(map(after, p[1:])) for p in parts]
+        odd = [UNCUT_SPACE.search(t) is not None for t in texts]
+        plain = pc.split_pattern(pa.array([t for t, o in zip(texts, odd) if not o], pa.string()), " ")
+        others = pa.array([cut(t) for t, o in zip(texts, odd) if o], plain.type)
+        parts = pa.concat_arrays([plain, others])
+        sizes = pc.list_value_length(parts).to_numpy()
+        coded = parts.flatten().dictionary_encode()
+        pieces, codes = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().astype(np.int64)
+        # The first piece of a text has no space before it, so it gets a number of its own.
+        begins = np.cumsum(sizes) - sizes
+        firsts = [pieces[c] for c in codes[begins].tolist()]
+        codes[begins] = len(pieces) + np.arange(len(firsts))
+        first, after = self._known(firsts, pieces)
+        found = [*map(after.__getitem__, pieces), *map(first.__getitem__, firsts)]
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // self.kind.itemsize
+        n = lengths[codes]
+        ends = np.cumsum(n)
+        at = np.repeat((np.cumsum(lengths) - lengths)[codes] - (ends - n), n) + np.arange(n.sum())
+        line = np.frombuffer(b"".join(found), self.kind).take(at)
+        stops = np.append(0, ends[np.cumsum(sizes) - 1]).tolist() if len(sizes) else [0]
+        # Plain texts came first.
+        order = np.argsort(np.argsort(odd, kind="stable"))
+        return [line[stops[i]:stops[i + 1]].tobytes() for i in order.tolist()]
+
+    def _known(self, firsts: list[str], afters: list[str]) -> tuple[dict[str, bytes], dict[str, bytes]]:
+        """Ids of pieces at the start of a text, and of those after a space."""
+        new, later = self.first.missing(set(firsts)), self.after.missing(afters)
+        found = self.encode(new + [" " + w for w in later])
+        self.first.known.update(zip(new, found))
+        self.after.known.update(zip(later, found[len(new):]))
+        return self.first.known, self.after.known
 
 
 def id_lists(ids: list[bytes]) -> pa.ListArray:

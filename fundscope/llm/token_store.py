@@ -87,7 +87,7 @@ def piece_ids(tokenizer: Tokenizer, kind: str) -> Callable[[list[str]], list[byt
     """A function that encodes texts to packed ids of array type ``kind``."""
     letters, model = byte_letters(), tokenizer.model
 
-    @lru_cache(1 << 16)
+    @lru_cache(1 << 18)
     def unit(text: str) -> bytes:
         return array(kind, [t.id for t in model.tokenize(text.encode().decode("latin-1").translate(letters))]).tobytes()
 
@@ -115,7 +115,7 @@ def _encoder(path: str, definition, width: int) -> PieceEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        _ENCODERS[path, width] = PieceEncoder(piece_ids(tokenizer, "H" if width == 2 else "I"))
+        _ENCODERS[path, width] = PieceEncoder(piece_ids(tokenizer, "H" if width == 2 else "I"), f"<u{width}")
     return _ENCODERS[path, width]
 
 
