@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.models import knn as knn_model
+from fundscope.models.knn_resampling import resampled_accuracy
 from fundscope.models.linear import (
     fit_logistic, least_squares, linear_score, logistic_coefficients, logistic_probability,
 )
@@ -162,6 +163,17 @@ def knn_wide_k_grid(spark: SparkSession, data_dir: str, fraction: str = "0.01")
     return k_accuracy(knn_predictions(p.subset(fraction), p.split("test"), list(range(30, 101, 10))))
 
 
+def knn_resampled_k(spark: SparkSession, data_dir: str, resamples: int = 25, seed: int = SEED) -> DataFrame:
+    """Accuracy of the neighbour vote for k = 30, 40, ..., 100 by resampling train alone;
+    the best k (the smallest of equals) is chosen and scored once on test."""
+    p = prepare(spark, data_dir)
+    train = p.split("train")
+    grid = resampled_accuracy(train, EFFECTS, list(range(30, 101, 10)), resamples, seed).checkpoint(eager=True)
+    best = grid.orderBy(F.desc("accuracy"), "k").first()["k"]
+    test = k_accuracy(knn_predictions(train, p.split("test"), [best])).withColumnRenamed("accuracy", "test_accuracy")
+    return grid.join(test, "k", "left").select("k", "accuracy", (F.col("k") == best).alias("chosen"), "test_accuracy")
+
+
 def k_accuracy(preds: DataFrame) -> DataFrame:
     return preds.groupBy("k").agg(F.avg(F.when(F.col("prediction") == F.col("y"), 1.0).otherwise(0.0))
                                   .alias("accuracy")).select(F.col("k").cast("int"), "accuracy")
