@@ -25,6 +25,7 @@ so the whole penalty grid is solved on small tables with lambda as a column.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,13 +50,8 @@ def outcome_value(c: str = "binary_state") -> Column:
     return F.when(F.col(c), F.lit(1.0)).otherwise(F.lit(0.0))
 
 
-def level_statistics(rows: DataFrame, mu: float, stages: Sequence[tuple[str, str]] = STAGES,
-                     y: str = "y") -> DataFrame:
-    """Marginal (i = 0) and pairwise (1 <= i < k) statistics in one pass.
-
-    Columns: i, k (1-based stage numbers), a, c (levels), cnt, s (sum of
-    y - mu), ss (sum of (y - mu)^2, marginal rows only meaningful).
-    """
+def level_entries(stages: Sequence[tuple[str, str]] = STAGES) -> Column:
+    """The row's levels (i = 0) and pairs of levels (1 <= i < k) as i, k, a, c."""
     levels = [level(col) for _, col in stages]
     entries = []
     for k, lk in enumerate(levels, start=1):
@@ -64,8 +60,18 @@ def level_statistics(rows: DataFrame, mu: float, stages: Sequence[tuple[str, str
         for i in range(1, k):
             entries.append(F.struct(F.lit(i).alias("i"), F.lit(k).alias("k"),
                                     levels[i - 1].alias("a"), lk.alias("c")))
+    return F.array(*entries)
+
+
+def level_statistics(rows: DataFrame, mu: float, stages: Sequence[tuple[str, str]] = STAGES,
+                     y: str = "y") -> DataFrame:
+    """Marginal (i = 0) and pairwise (1 <= i < k) statistics in one pass.
+
+    Columns: i, k (1-based stage numbers), a, c (levels), cnt, s (sum of
+    y - mu), ss (sum of (y - mu)^2, marginal rows only meaningful).
+    """
     resid = (F.col(y) - F.lit(mu)).alias("r")
-    exploded = rows.select(resid, F.explode(F.array(*entries)).alias("e"))
+    exploded = rows.select(resid, F.explode(level_entries(stages)).alias("e"))
     return exploded.groupBy("e.i", "e.k", "e.a", "e.c").agg(
         F.count(F.lit(1)).alias("cnt"), F.sum("r").alias("s"), F.sum(F.col("r") * F.col("r")).alias("ss"))
 
@@ -112,6 +118,37 @@ def fit_effects(rows: DataFrame, lam: int, y: str = "y") -> tuple[DataFrame, flo
     return staged_effects(stats, [lam]), mu, n
 
 
+def fit_effects_of(rows: DataFrame, lam: int, targets: Sequence[str]) -> tuple[DataFrame, dict[str, float]]:
+    """Effects of several targets at one penalty, from one pass over the rows for their
+    means and one for their level statistics.
+
+    Each target counts where it is finite; elsewhere it must be null.  Returns k, level and a
+    column of effects for each target (null where the target has none), and the means.
+    """
+    means = {t: m or 0.0 for t, m in rows.agg(*[F.avg(t).alias(t) for t in targets]).first().asDict().items()}
+    exploded = rows.select(*[(F.col(t) - F.lit(means[t])).alias(t) for t in targets], F.explode(level_entries()).alias("e"))
+    sums = [f(t).alias(f"{name}_{t}") for t in targets for name, f in (("cnt", F.count), ("s", F.sum))]
+    stats = exploded.groupBy("e.i", "e.k", "e.a", "e.c").agg(*sums).checkpoint(eager=True)
+    found = [staged_effects(stats.filter(F.col(f"cnt_{t}") > 0).select("i", "k", "a", "c", F.col(f"cnt_{t}").alias("cnt"), F.col(f"s_{t}").alias("s")),
+                            [lam]).select("k", "level", F.lit(t).alias("target"), "b") for t in targets]
+    together = reduce(DataFrame.unionByName, found).groupBy("k", "level").agg(
+        *[F.max(F.when(F.col("target") == t, F.col("b"))).alias(t) for t in targets])
+    return together.checkpoint(eager=True), means
+
+
+def attach_effects_of(rows: DataFrame, effects: DataFrame, means: dict[str, float]) -> DataFrame:
+    """Add ``effects_T`` (the eight effects, 0 for unseen levels) and ``T_pred`` for every target T."""
+    out = rows
+    for k, (_, col) in enumerate(STAGES, start=1):
+        table = effects.filter(F.col("k") == k).select(F.col("level").alias(f"_lv{k}"), *[F.col(t).alias(f"_{t}{k}") for t in means])
+        right = broadcast_if_at_most(table, table.count())
+        out = out.join(right, level(col).eqNullSafe(right[f"_lv{k}"]), "left")
+    for t, mu in means.items():
+        out = out.withColumn(f"effects_{t}", F.array(*[F.coalesce(f"_{t}{k}", F.lit(0.0)) for k in range(1, len(STAGES) + 1)]))
+        out = out.withColumn(f"{t}_pred", F.aggregate(f"effects_{t}", F.lit(mu), lambda total, b: total + b))
+    return out.select(*rows.columns, *[c for t in means for c in (f"effects_{t}", f"{t}_pred")])
+
+
 def sweep_errors(effects: DataFrame, test_stats: DataFrame, test_n: int, test_q: float) -> DataFrame:
     """Root mean squared error on the split described by ``test_stats``, per lam."""
     e1 = effects.select(F.col("lam"), F.col("k").alias("k1"), F.col("level").alias("l1"), F.col("b").alias("b1"))

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.operators.encoding import attach_effects, fit_effects, outcome_value
+from fundscope.models.linear import least_squares, linear_score
+from fundscope.operators.encoding import EFFECTS, attach_effects, attach_effects_of, fit_effects, fit_effects_of, outcome_value
 from fundscope.operators.latest import latest_rows
 from fundscope.plans.ingest import ingest_exports
-from fundscope.plans.modelling import DEFAULT_PENALTY, write_table
+from fundscope.plans.modelling import DEFAULT_PENALTY, DEFAULT_SEED, split_projects, write_table
 from fundscope.plans.models import at_once
 from fundscope.session import table_path
 from fundscope.sources.campaigns import PROJECT_COLUMNS, clean_projects, load_clean, read_campaigns
 
+# What is known of a project only after its launch, as forecast targets.
+LATER_KNOWN = ["staff_pick", "log_backers", "log_pledged"]
 # Letters and digits, with apostrophes between them.
 WORD = r"[\p{L}\p{Nd}]+(?:'[\p{L}\p{Nd}]+)*"
 
@@ -52,6 +55,47 @@ def blurb_word_effects(spark: SparkSession, data_dir: str, lam: int = DEFAULT_PE
                                  (F.sum(F.col("y") - F.col("pred")) / (n + lam)).alias("effect")))
 
 
+def with_targets(assigned: DataFrame) -> DataFrame:
+    """Add what is known only after a launch as numbers: staff_pick, log_backers and log_pledged,
+    null where they are not finite."""
+    def finite(value: Column) -> Column:
+        return F.when(~F.isnan(value) & (F.abs(value) < float("inf")), value)
+    return assigned.withColumns({
+        "staff_pick": F.col("staff_pick").cast("double"), "log_backers": finite(F.log1p(F.col("backers_count").cast("double"))),
+        "log_pledged": finite(F.log1p("usd_pledged"))})
+
+
+def two_stage_forecasts(assigned: DataFrame, lam: int = DEFAULT_PENALTY) -> DataFrame:
+    """Forecasts of every project from the train rows of ``assigned``.
+
+    The first stage forecasts staff pick, backers, money and success from the eight launch
+    features; the second forecasts success from these forecasts and success' own effects.
+    ``single_pred`` is the second stage without the other three forecasts.
+    """
+    rows = with_targets(assigned).checkpoint(eager=True)
+    effects, means = fit_effects_of(rows.filter(F.col("split") == "train"), lam, ["y", *LATER_KNOWN])
+    later = [f"{t}_pred" for t in LATER_KNOWN]
+    scored = attach_effects_of(rows, effects, means).select(
+        "project_id", "split", "y", *later, *[F.col("effects_y")[i].alias(e) for i, e in enumerate(EFFECTS)]).checkpoint(eager=True)
+    train = scored.filter(F.col("split") == "train")
+    return scored.withColumns({name: linear_score(least_squares(train, used), used)
+                               for name, used in (("success_pred", [*EFFECTS, *later]), ("single_pred", EFFECTS))})
+
+
+def two_stage_forecast(spark: SparkSession, data_dir: str, lam: int = DEFAULT_PENALTY, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Success of every project forecast by way of staff pick, backers and money, written as a table.
+
+    The table ``two_stage_accuracy`` beside it has the share of test projects forecast
+    correctly with the three forecasts and without them.
+    """
+    found = two_stage_forecasts(split_projects(spark, data_dir, seed), lam).checkpoint(eager=True)
+    shares = [F.avg(((F.col(p) > 0.5) == (F.col("y") == 1)).cast("double")).alias(name)
+              for name, p in (("with_forecasts", "success_pred"), ("without_forecasts", "single_pred"))]
+    write_table(found.filter(F.col("split") == "test").agg(*shares), table_path(spark, "two_stage_accuracy", data_dir, lam, seed))
+    return write_table(found.select("project_id", "split", "y", *[f"{t}_pred" for t in LATER_KNOWN], "success_pred"),
+                       table_path(spark, "two_stage_forecast", data_dir, lam, seed))
+
+
 def score_new_projects(spark: SparkSession, data_dir: str, lam: int = DEFAULT_PENALTY) -> DataFrame:
     """Forecast of every project that only the exports know, written as a table.
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundscope.operators.encoding import STAGES
-from fundscope.plans import exploration, forecasts, ingest, models, sentiment
+from fundscope.plans import exploration, forecasts, ingest, modelling, models, sentiment
 from fundscope.sources.campaigns import clean_projects, load_clean
 from tests.conftest import data_dir
 
@@ -99,3 +99,44 @@ def test_validation_bins_hold_every_validation_project(spark, folder):
     assert [r["bin"] for r in rows] == list(range(10))
     assert (sum(r["n"] for r in rows), sum(r["successes"] for r in rows)) == tuple(validation)
     assert all(r["bin"] / 10 <= r["mean_predicted"] <= (r["bin"] + 1) / 10 if r["n"] else r["mean_predicted"] is None for r in rows)
+
+
+def staged(train, rows, target):
+    """Mean of the target over ``train`` and the eight effects for every one of ``rows``, in pandas."""
+    train = train[np.isfinite(train[target])]
+    left, effects = train[target] - train[target].mean(), []
+    for _, column in STAGES:
+        groups = left.groupby(train[column])
+        effect = groups.sum() / (groups.count() + LAM)
+        left = left - train[column].map(effect)
+        effects.append(rows[column].map(effect).fillna(0.0))
+    return train[target].mean(), np.stack(effects, 1)
+
+
+def test_two_stages_match_pandas(spark, folder):
+    assigned = modelling.split_projects(spark, folder)
+    rows = frame(assigned)
+    rows["staff_pick"] = rows["staff_pick"].astype(float)
+    rows["log_backers"], rows["log_pledged"] = np.log1p(rows["backers_count"]), np.log1p(rows["usd_pledged"])
+    train = rows["split"] == "train"
+    found = forecasts.two_stage_forecast(spark, folder).toPandas().set_index("project_id").loc[rows["project_id"]]
+    _, inputs = staged(rows[train], rows, "y")
+    for target in forecasts.LATER_KNOWN:
+        mean, effects = staged(rows[train], rows, target)
+        assert np.allclose(found[f"{target}_pred"], mean + effects.sum(1))
+        inputs = np.column_stack([inputs, mean + effects.sum(1)])
+    inputs = np.column_stack([np.ones(len(rows)), inputs])
+    best = np.linalg.lstsq(inputs[train], rows["y"][train], rcond=None)[0]
+    assert np.allclose(found["success_pred"], inputs @ best, atol=1e-6)
+    assert found["success_pred"][train.to_numpy()].mean() == pytest.approx(rows["y"][train].mean())
+
+
+def test_holdout_outcomes_never_change_a_forecast(spark, folder):
+    assigned = modelling.split_projects(spark, folder)
+    held = F.col("split") != "train"
+    turned = assigned.withColumns({"y": F.when(held, 1 - F.col("y")).otherwise(F.col("y")), "staff_pick": F.col("staff_pick") != held,
+                                   "backers_count": F.when(held, 9).otherwise(F.col("backers_count")),
+                                   "usd_pledged": F.when(held, float("nan")).otherwise(F.col("usd_pledged"))})
+    columns = ["project_id", *[f"{t}_pred" for t in forecasts.LATER_KNOWN], "success_pred"]
+    one, other = (forecasts.two_stage_forecasts(a).select(*columns).toPandas().set_index("project_id").sort_index() for a in (assigned, turned))
+    assert np.allclose(one, other)
