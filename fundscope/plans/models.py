@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.models import knn as knn_model
+from fundscope.models.knn_lists import listed_neighbors
 from fundscope.models.knn_resampling import resampled_accuracy
 from fundscope.models.linear import (
     fit_logistic, least_squares, linear_score, logistic_coefficients, logistic_probability,
@@ -180,9 +181,9 @@ def k_accuracy(preds: DataFrame) -> DataFrame:
 
 
 def approx_knn_neighbors(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame:
-    """k near train projects of every test project, ties at the k-th distance cut."""
+    """k near train projects of every test project, from the lists nearest to it."""
     p = prepare(spark, data_dir)
-    return knn_model.home_cell_neighbors(p.split("train"), p.split("test"), EFFECTS, k)
+    return listed_neighbors(p.split("train"), p.split("test"), EFFECTS, k)
 
 
 # --- forest and network ---------------------------------------------------------------

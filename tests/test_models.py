@@ -151,21 +151,6 @@ def test_knn_finds_tied_points_across_cell_edges(spark):
     assert got == set(zip(*(a.tolist() for a in np.nonzero(d <= kth))))
 
 
-@pytest.mark.parametrize("crowded", [False, True])
-def test_home_cell_neighbors_recall(spark, crowded):
-    # Made-up points; crowded ones share a coordinate value, so that one cell holds many blocks.
-    rng = np.random.default_rng(9)
-    x, q = rng.random((6000, 2)), rng.random((400, 2))
-    if crowded:
-        x[:5000, 0], q[:300, 0] = 0.5, 0.5
-    tr = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)], "project_id long, f1 double, f2 double")
-    te = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(q)], "project_id long, f1 double, f2 double")
-    got = {(r["test_id"], r["train_id"]) for r in knn.home_cell_neighbors(tr, te, ["f1", "f2"], 7, block_size=500, test_chunk=64).collect()}
-    nearest = np.argsort(knn._distances(q, x), axis=1)[:, :7]
-    want = {(i, int(j)) for i, row in enumerate(nearest) for j in row}
-    assert len(got & want) >= 0.9 * len(want)
-
-
 KNN_CASES = [
     ("knn_neighbors", M.knn_neighbors, M.KNN_NEIGHBORS_SQL, ["test_id", "train_id"]),
     ("knn_vote_metrics", M.knn_vote_metrics, M.KNN_VOTE_METRICS_SQL, None),
@@ -251,53 +236,3 @@ def test_knn_wide_k_grid_matches_brute_force(spark, sf001, prepared):
         near = d <= kth
         pred = (2 * (near * y[None, :]).sum(axis=1) > near.sum(axis=1)).astype(float)
         assert got[k] == pytest.approx((pred == yt).mean(), abs=1e-12)
-
-
-def test_home_cell_neighbors_bounded_by_exact(spark):
-    # Made-up points; blocks of 64 force several cells and sub-blocks.
-    rng = np.random.default_rng(5)
-    train = [(i, float(a), float(b)) for i, (a, b) in enumerate(rng.normal(size=(600, 2)))]
-    test = [(1000 + i, float(a), float(b)) for i, (a, b) in enumerate(rng.normal(size=(80, 2)))]
-    tr = spark.createDataFrame(train, "project_id long, f1 double, f2 double")
-    te = spark.createDataFrame(test, "project_id long, f1 double, f2 double")
-    got = knn.home_cell_neighbors(tr, te, ["f1", "f2"], 5, block_size=64).toPandas()
-    xt = np.array([[a, b] for _, a, b in train])
-    assert set(got["test_id"]) == {q for q, _, _ in test}
-    for qid, a, b in test:
-        rows = got[got["test_id"] == qid]
-        assert len(rows) == 5 and rows["train_id"].is_unique
-        exact_kth = np.sort(np.sqrt(((xt - [a, b]) ** 2).sum(axis=1)))[4]
-        assert rows["distance"].max() >= exact_kth - 1e-12
-        for tid, dist in zip(rows["train_id"], rows["distance"]):
-            assert dist == pytest.approx(np.hypot(a - xt[int(tid), 0], b - xt[int(tid), 1]))
-
-
-def test_home_cell_neighbors_cross_cell_edges_in_eight_dimensions(spark):
-    # Made-up points in several cells; with eight features most points lie near an edge.
-    rng = np.random.default_rng(12)
-    x, q, names = rng.normal(size=(4000, 8)), rng.normal(size=(200, 8)), [f"f{i}" for i in range(8)]
-    tr, te = (spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points)], ["project_id", *names]) for points in (x, q))
-    got = {(r["test_id"], r["train_id"]) for r in knn.home_cell_neighbors(tr, te, names, 7, block_size=150).collect()}
-    nearest = np.argsort(knn._distances(q, x), axis=1)[:, :7]
-    assert got == {(i, int(j)) for i, row in enumerate(nearest) for j in row}
-
-
-def test_home_cell_neighbors_sparse_cells_use_exact_search(spark):
-    # Made-up points along the diagonal: the quantile cells off the diagonal
-    # hold no train points, and the test points placed there must still get
-    # their neighbours.
-    rng = np.random.default_rng(11)
-    t = rng.normal(size=500)
-    pts = np.column_stack([t, t + rng.normal(scale=0.05, size=500)])
-    train = [(i, float(a), float(b)) for i, (a, b) in enumerate(pts)]
-    queries = np.vstack([pts[:20] + 0.01, [[-1.5, 1.5], [1.5, -1.5], [-2.0, 2.0]]])
-    test = [(1000 + i, float(a), float(b)) for i, (a, b) in enumerate(queries)]
-    tr = spark.createDataFrame(train, "project_id long, f1 double, f2 double")
-    te = spark.createDataFrame(test, "project_id long, f1 double, f2 double")
-    got = knn.home_cell_neighbors(tr, te, ["f1", "f2"], 5, block_size=32).toPandas()
-    assert set(got["test_id"]) == {q for q, _, _ in test}
-    assert (got.groupby("test_id").size() >= 5).all()
-    for qid, a, b in test:
-        rows = got[got["test_id"] == qid]
-        exact_kth = np.sort(np.sqrt(((pts - [a, b]) ** 2).sum(axis=1)))[4]
-        assert rows["distance"].nsmallest(5).max() >= exact_kth - 1e-12
