@@ -43,14 +43,13 @@ def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return wide.unpivot([], list(columns), "column_name", "n_distinct")
 
 
-def approx_distinct_counts(df: DataFrame, columns: Sequence[str], rsd: float = 0.02,
+def approx_distinct_counts(df: DataFrame, columns: Sequence[str], rsd: float = 0.01,
                            exact_below: int = 1000) -> DataFrame:
     """Distinct counts from HyperLogLog++ sketches, exact for small columns.
 
     The sketch pass is bounded in memory whatever the cardinality.  The
-    default relative standard deviation of 2 % keeps a 5 % error bound at 2.5
-    standard deviations with 4096 registers per sketch (1 % would need 16384,
-    four times the memory and merge work per task).  Columns
+    default relative standard deviation of 1 % keeps a 5 % error bound at five
+    standard deviations, with 16384 registers per sketch.  Columns
     whose estimate is small (below twice ``exact_below``) are then counted
     exactly, which costs little because the partial aggregation of a column
     with few values is tiny.
