@@ -140,8 +140,7 @@ def knn_neighbors(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame:
 
 
 def knn_predictions(train: DataFrame, test: DataFrame, k_values) -> DataFrame:
-    nb = knn_model.exact_neighbors(train, test, EFFECTS, max(k_values)).checkpoint(eager=True)
-    votes = knn_model.vote(nb, train, k_values)
+    votes = knn_model.neighbor_votes(train, test, EFFECTS, k_values)
     return votes.join(test.select(F.col("project_id").alias("test_id"), "y"), "test_id")
 
 
