@@ -3,6 +3,7 @@
 import pytest
 
 from fundscope.plans import exploration as ex
+from fundscope.sources import campaigns
 from tests.conftest import assert_same_rows, duck_rows
 
 CASES = [
@@ -94,3 +95,16 @@ def test_pledge_ratio_by_category_small_threshold(spark, sf001, duck_sf001):
     assert rows
     assert_same_rows(ex.pledge_ratio_by_category(spark, sf001, min_n=50), cols, rows,
                      key=["category_name"], rel=1e-7, abs_tol=1e-9)
+
+
+def test_report_finds_current_projects_once(spark, sf001, tmp_path, monkeypatch):
+    reads = []
+    monkeypatch.setattr(campaigns, "read_campaigns", lambda spark, data: reads.append(data) or campaigns.read_table(spark, data, "campaigns"))
+    jobs = {name: ex.REPORT_QUERIES[name] for name in ("outcome_values", "success_by_year", "success_by_spotlight")}
+    monkeypatch.setattr(ex, "REPORT_QUERIES", jobs)
+    report = ex.write_exploration_report(spark, sf001, str(tmp_path), {"extra": ex.project_count}).collect()
+    # Once for the shared table, and once for the extra job, which gets the folder.
+    assert reads == [sf001, sf001] and {r["query"] for r in report} == {*jobs, "extra"}
+    for name, job in jobs.items():
+        expected = job(spark, sf001)
+        assert_same_rows(spark.read.parquet(str(tmp_path / name)), expected.columns, [tuple(r) for r in expected.collect()])
